@@ -193,3 +193,43 @@ def profile_backfill_batches(spark: SparkSession, root: str) -> DataFrame:
     """Profile backfill over 2021-10-31..2022-02-14 in batches of 15 days."""
     source = read_table(spark, root, "profile_log")
     return backfill_batches(spark, "profile", source, fresh_dir(spark, "batches"), *PROFILE_RANGE, PROFILE_INTERVAL)
+
+
+# Reference SQL (DuckDB) for the backfill plans.
+
+PROFILE_BATCHES_SQL = """
+WITH b AS (
+  SELECT CAST(i + 1 AS INTEGER) AS batch_no,
+         CAST(DATE '2021-10-31' + CAST(15 * i AS INTEGER) AS DATE) AS first_dt,
+         CAST(least(DATE '2021-10-31' + CAST(15 * i + 14 AS INTEGER), DATE '2022-02-14') AS DATE) AS last_dt
+  FROM range(0, 8) AS t(i)
+)
+SELECT b.batch_no, b.first_dt, b.last_dt,
+       CAST((SELECT count(DISTINCT p.dt) FROM profile_log p WHERE p.dt BETWEEN b.first_dt AND b.last_dt) AS INTEGER)
+         AS days_with_input
+FROM b
+"""
+
+RESTART_DAYS_SQL = """
+WITH ds AS (SELECT DISTINCT service, consumer, direction FROM run_ledger),
+days AS (SELECT CAST(d AS DATE) AS dt FROM generate_series(DATE '2022-01-03', DATE '2022-03-31', INTERVAL 1 DAY) AS t(d)),
+grid AS (SELECT ds.service, ds.consumer, ds.direction, days.dt FROM ds CROSS JOIN days),
+latest AS (
+  SELECT service, consumer, direction, dt, upper(trim(status)) AS st,
+         row_number() OVER (PARTITION BY service, consumer, direction, dt
+                            ORDER BY attempt DESC, started_at DESC NULLS LAST) AS rn
+  FROM run_ledger
+),
+inputs AS (
+  SELECT DISTINCT 'profile' AS service, consumer, direction, dt FROM profile_log
+  UNION SELECT DISTINCT 'harvest', consumer, direction, dt FROM harvest_log
+  UNION SELECT DISTINCT 'rebalance', consumer, direction, dt FROM rebalance_log
+  UNION SELECT DISTINCT 'hold', consumer, direction, dt FROM hold_log
+)
+SELECT g.service, g.consumer, g.direction, g.dt, (i.dt IS NOT NULL) AS has_input
+FROM grid g
+LEFT JOIN latest l ON l.service = g.service AND l.consumer = g.consumer AND l.direction = g.direction
+                   AND l.dt = g.dt AND l.rn = 1
+LEFT JOIN inputs i ON i.service = g.service AND i.consumer = g.consumer AND i.direction = g.direction AND i.dt = g.dt
+WHERE l.st IS NULL OR l.st <> 'SUCCEEDED'
+"""

@@ -19,7 +19,7 @@ from flatlog.plans import entities
 from flatlog.plans.services import harvest, services
 from flatlog.settings import fresh_dir
 from flatlog.sources.logs import read_logs, read_table
-from flatlog.sources.tables import write_partitions
+from flatlog.sources.tables import read_written, write_partitions
 
 #: Largest configuration table that is broadcast instead of shuffled.
 BROADCAST_ROW_LIMIT = 100_000
@@ -110,7 +110,10 @@ def pair_request_response(spark: SparkSession, root: str) -> DataFrame:
         F.min(req_ts).alias("request_ts"),
         F.min(resp_ts).alias("response_ts"),
         F.min_by(F.col("consumer"), req_ts).alias("consumer"),
-        F.min_by(F.col("httpStatus"), resp_ts).alias("httpStatus"),
+        # Among responses at the earliest time, a known status wins.
+        F.min_by(F.col("httpStatus"), F.when(is_resp, F.struct(resp_ts, F.col("httpStatus").isNull()))).alias(
+            "httpStatus"
+        ),
     )
     paired = paired.filter(F.col("request_ts").isNotNull() & F.col("response_ts").isNotNull())
     return paired.select(
@@ -208,8 +211,7 @@ def _write_and_read(spark: SparkSession, df: DataFrame, out: str | None, label:
     path = out or fresh_dir(spark, label)
     days = [r[0] for r in df.select("dt").distinct().collect()]
     write_partitions(df, path, days)
-    cols = df.columns
-    return spark.read.parquet(path).select(*cols)
+    return read_written(spark, path, df.schema).select(*df.columns)
 
 
 def approx_distinct_profiles(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
@@ -243,3 +245,79 @@ def base_rows(spark: SparkSession, root: str) -> DataFrame:
         F.when(~is_harvest, F.col("httpMethod")).alias("httpMethod"),
         F.when(~is_harvest, F.col("uri")).alias("uri"),
     ).distinct()
+
+
+# Reference SQL (DuckDB) for the reports plain SQL can state, over the
+# tables registered as views under their names.
+
+ALL_LOGS_SQL = """
+  SELECT 'profile' AS service, * FROM profile_log
+  UNION ALL SELECT 'harvest' AS service, * FROM harvest_log
+  UNION ALL SELECT 'rebalance' AS service, * FROM rebalance_log
+  UNION ALL SELECT 'hold' AS service, * FROM hold_log
+"""
+
+ROUTE_MATCH_SQL = """
+  r.service = l.service AND r.consumer = l.consumer AND r.direction = l.direction
+  AND l.dt BETWEEN r.valid_from AND r.valid_to
+  AND (r.http_method IS NULL OR r.http_method = l.httpMethod)
+  AND l.uri IS NOT NULL AND regexp_matches(l.uri, r.uri_pattern)
+"""
+
+UNROUTED_MESSAGES_SQL = f"""
+WITH logs AS ({ALL_LOGS_SQL})
+SELECT DISTINCT l.service, l.record_id, l.dt, l.consumer, l.direction, l.httpMethod, l.uri
+FROM logs l
+WHERE NOT EXISTS (SELECT 1 FROM endpoint_routes r WHERE {ROUTE_MATCH_SQL})
+"""
+
+DAILY_VOLUME_BY_ENDPOINT_SQL = f"""
+WITH logs AS ({ALL_LOGS_SQL})
+SELECT r.route_id, l.dt, count(DISTINCT l.record_id) AS messages
+FROM logs l JOIN endpoint_routes r ON {ROUTE_MATCH_SQL}
+GROUP BY r.route_id, l.dt
+"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH logs AS ({ALL_LOGS_SQL}),
+lags AS (
+  SELECT service, dt, date_diff('day', CAST(timezone('UTC', req_resp_ts) AS DATE), dt) AS lag
+  FROM logs WHERE req_resp_ts IS NOT NULL
+)
+SELECT service, dt, count(*) AS messages,
+       count(*) FILTER (WHERE lag >= 1) AS late_messages,
+       CAST(max(lag) FILTER (WHERE lag >= 1) AS INTEGER) AS max_lag_days
+FROM lags GROUP BY service, dt
+"""
+
+PAIR_REQUEST_RESPONSE_SQL = r"""
+WITH calls AS (
+  SELECT * FROM harvest_log
+  WHERE regexp_matches(uri, '.*example\.com/tax-loss-harvesting-calculator$')
+    AND correlationId IS NOT NULL AND req_resp_ts IS NOT NULL
+),
+paired AS (
+  SELECT correlationId,
+         arg_min(consumer, req_resp_ts) FILTER (WHERE direction = 'request') AS consumer,
+         min(req_resp_ts) FILTER (WHERE direction = 'request') AS request_ts,
+         min(req_resp_ts) FILTER (WHERE direction = 'response') AS response_ts,
+         arg_min(httpStatus, (req_resp_ts, httpStatus IS NULL)) FILTER (WHERE direction = 'response') AS httpStatus
+  FROM calls GROUP BY correlationId
+)
+SELECT correlationId, consumer, request_ts, response_ts,
+       epoch_ms(response_ts) - epoch_ms(request_ts) AS latency_ms, httpStatus
+FROM paired WHERE request_ts IS NOT NULL AND response_ts IS NOT NULL
+"""
+
+VALIDATE_ENVELOPES_SQL = f"""
+WITH logs AS ({ALL_LOGS_SQL}),
+problems AS (
+  SELECT service, record_id, dt, 'no_correlation_id' AS reason FROM logs
+    WHERE correlationId IS NULL OR regexp_matches(correlationId, '^\\s*$')
+  UNION ALL SELECT service, record_id, dt, 'no_timestamp' FROM logs WHERE req_resp_ts IS NULL
+  UNION ALL SELECT service, record_id, dt, 'bad_method' FROM logs
+    WHERE httpMethod IS NULL OR httpMethod NOT IN ('GET', 'POST', 'PUT')
+  UNION ALL SELECT service, record_id, dt, 'no_uri' FROM logs WHERE uri IS NULL
+)
+SELECT DISTINCT service, record_id, dt, reason FROM problems
+"""

@@ -18,7 +18,7 @@ from flatlog.plans.services import services
 from flatlog.settings import fresh_dir
 from flatlog.sources.gateway import read_envelopes, staged_records
 from flatlog.sources.logs import SERVICE_LOGS, read_table, scan_staged
-from flatlog.sources.tables import write_partitions
+from flatlog.sources.tables import read_written, write_partitions
 
 log = logging.getLogger(__name__)
 
@@ -84,7 +84,7 @@ def mask_gateway(spark: SparkSession, root: str, out: str | None = None) -> Data
     path = out or fresh_dir(spark, "masked")
     days = sorted(r[0] for r in raw.select("dt").distinct().collect())
     write_partitions(masked, path, days)
-    stored = spark.read.parquet(path)
+    stored = read_written(spark, path, masked.schema)
     leaks = stored.filter(F.col("unmasked") > 0).limit(1).count()
     if leaks:
         raise RuntimeError("masking left raw values in place")
@@ -109,7 +109,7 @@ def write_base_tables(spark: SparkSession, root: str, out: str) -> DataFrame:
             days = [r[0] for r in src.filter(F.col("consumer") == consumer).select("dt").distinct().collect()]
             path = f"{out.rstrip('/')}/{svc.database}/{consumer}_base"
             write_partitions(rows, path, days)
-            back = spark.read.parquet(path).withColumn("service", F.lit(name))
+            back = read_written(spark, path, rows.schema).withColumn("service", F.lit(name))
             for c in ("httpMethod", "uri"):
                 if c not in back.columns:
                     back = back.withColumn(c, F.lit(None).cast("string"))
@@ -139,11 +139,12 @@ def write_table_rerun(spark: SparkSession, root: str) -> DataFrame:
     log_df = read_table(spark, root, svc.log)
     path = fresh_dir(spark, "securities")
     all_days = sorted(r[0] for r in log_df.select("dt").distinct().collect())
-    write_partitions(entities.entity_table(log_df, svc, "req_financial_securities"), path, all_days)
+    table = entities.entity_table(log_df, svc, "req_financial_securities")
+    write_partitions(table, path, all_days)
     rerun_input = log_df.filter(F.col("dt").isin(RERUN_DAYS) & (F.col("direction") == "response"))
     write_partitions(entities.entity_table(rerun_input, svc, "req_financial_securities"), path, RERUN_DAYS)
     _, spec = svc.table("req_financial_securities")
-    return spark.read.parquet(path).select(*spec.output_names())
+    return read_written(spark, path, table.schema).select(*spec.output_names())
 
 
 #: Day the catalog re-run processes again.
@@ -211,3 +212,48 @@ def hold_candidates(spark: SparkSession, root: str) -> DataFrame:
         rows = derive_table(parse_messages(msgs, schema), schema, keyed)
         out = rows if out is None else out.unionByName(rows)
     return out.filter(F.col("profileId").isNotNull())
+
+
+# Reference SQL (DuckDB) for the staging queries plain SQL can state.
+
+READ_ENVELOPES_SQL = """
+SELECT record_id, service, dt,
+       caller.profileId AS profileId, caller.correlationId AS correlationId,
+       caller.sessionId AS sessionId, caller.consumerId AS consumerId,
+       epoch_ms(logged_at_ms) AS req_resp_ts,
+       http.method AS httpMethod, http.uri AS uri, http.status AS httpStatus,
+       payload AS body, lower(trim(direction)) AS direction
+FROM gateway_raw
+"""
+
+COMPACT_LOGS_SQL = """
+WITH staged AS (
+  SELECT CASE service WHEN 'investor-profile' THEN 'profile' WHEN 'harvest-calculator' THEN 'harvest'
+                      WHEN 'rebalance-calculator' THEN 'rebalance' WHEN 'rebalance-hold' THEN 'hold' END AS service,
+         CASE caller.consumerId WHEN 'ADVICE-PORTAL-SVC' THEN 'pas' WHEN 'DIGITAL-ADVICE-SVC' THEN 'da' END AS consumer,
+         lower(trim(direction)) AS direction, dt
+  FROM gateway_raw
+)
+SELECT service, consumer, direction, dt, count(*) AS row_count
+FROM staged
+WHERE service IS NOT NULL AND consumer IS NOT NULL AND direction IN ('request', 'response')
+GROUP BY service, consumer, direction, dt
+"""
+
+SCAN_STAGED_SQL = """
+SELECT * FROM harvest_log WHERE consumer = 'pas' AND direction = 'request' AND dt = DATE '2022-02-15'
+"""
+
+BASE_TABLE_SQL = """
+SELECT DISTINCT 'profile' AS service, consumer, direction, dt, profileId, correlationId, sessionId, consumerId,
+       req_resp_ts, httpMethod, uri FROM profile_log
+UNION ALL
+SELECT DISTINCT 'harvest', consumer, direction, dt, profileId, correlationId, sessionId, consumerId,
+       req_resp_ts, NULL, NULL FROM harvest_log
+UNION ALL
+SELECT DISTINCT 'rebalance', consumer, direction, dt, profileId, correlationId, sessionId, consumerId,
+       req_resp_ts, httpMethod, uri FROM rebalance_log
+UNION ALL
+SELECT DISTINCT 'hold', consumer, direction, dt, profileId, correlationId, sessionId, consumerId,
+       req_resp_ts, httpMethod, uri FROM hold_log
+"""

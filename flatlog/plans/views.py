@@ -349,3 +349,31 @@ def resolve_identity(spark: SparkSession, root: str) -> DataFrame:
     uid = F.when(is_json_object(v), finish(F.try_variant_get(v, "$.clientUid", "variant"), T.StringType()))
     df = tables.resolve_identity(log.select("record_id", "dt", "profileId", "body"), uid)
     return df.select("record_id", "dt", "profileId").distinct()
+
+
+# Reference SQL (DuckDB) for the views plain SQL can state.
+
+FILTER_REGEX_SQL = r"""
+SELECT * FROM harvest_log WHERE regexp_matches(uri, '.*example\.com/tax-loss-harvesting-calculator$')
+"""
+
+FILTER_METHOD_SQL = """
+SELECT * FROM profile_log WHERE httpMethod = 'PUT'
+"""
+
+ROUTE_ENDPOINT_SQL = r"""
+SELECT e.endpoint, p.record_id, p.dt
+FROM profile_log p
+JOIN (VALUES
+  ('resp_create', 'response', 'POST', '.*example\.com/profiles$'),
+  ('resp_retrieve', 'response', 'GET', '.*example\.com/profiles/.+'),
+  ('resp_update', 'response', 'PUT', '.*example\.com/profiles/.+'),
+  ('req_create', 'request', 'POST', '.*example\.com/profiles$'),
+  ('req_update', 'request', 'PUT', '.*example\.com/profiles/.+')
+) AS e(endpoint, direction, method, pattern)
+  ON p.direction = e.direction AND p.httpMethod = e.method AND regexp_matches(p.uri, e.pattern)
+"""
+
+EPOCH_MILLIS_SQL = """
+SELECT record_id, logged_at_ms, epoch_ms(logged_at_ms) AS logged_at FROM gateway_raw
+"""

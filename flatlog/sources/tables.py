@@ -14,6 +14,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 log = logging.getLogger(__name__)
 
@@ -58,6 +59,13 @@ def write_partitions(
     return counts
 
 
+def has_data_files(spark: SparkSession, path: str, partition: str = "dt") -> bool:
+    """Whether a day-partitioned table holds any Parquet file."""
+    hpath, fs = _hadoop_path(spark, f"{path.rstrip('/')}/{partition}=*/*.parquet")
+    found = fs.globStatus(hpath)
+    return found is not None and len(found) > 0
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists (a metadata lookup, no data read)."""
     hpath, fs = _hadoop_path(spark, path)
@@ -77,7 +85,25 @@ def clear_partition(spark: SparkSession, like: DataFrame, path: str, partition:
     log.info("cleared %s partition %s=%s", path, partition, day)
 
 
-def publish(spark: SparkSession, database: str, table: str, path: str, database_location: str | None = None) -> str:
+def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table written by :func:`write_partitions`, read with its known schema
+    (so a table whose days all came out empty reads as empty)."""
+    return spark.read.schema(schema).parquet(path)
+
+
+def table_ddl(schema: T.StructType, partition: str = "dt") -> str:
+    cols = [f for f in schema.fields if f.name != partition] + [f for f in schema.fields if f.name == partition]
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in cols)
+
+
+def publish(
+    spark: SparkSession,
+    database: str,
+    table: str,
+    path: str,
+    database_location: str | None = None,
+    schema: T.StructType | None = None,
+) -> str:
     """Register the table stored at ``path`` as ``database.table``.
 
     The database is created if missing (at ``database_location`` when
@@ -96,6 +122,8 @@ def publish(spark: SparkSession, database: str, table: str, path: str, database_
             raise ValueError(f"{database}.{table} is a managed table; refusing to re-point it")
         if (info.get("Location") or "").rstrip("/") not in (path.rstrip("/"), "file:" + path.rstrip("/")):
             spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    elif schema is not None:
+        spark.sql(f"CREATE TABLE {name} ({table_ddl(schema)}) USING parquet PARTITIONED BY (dt) LOCATION '{path}'")
     else:
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
     if spark.table(name).columns and "dt" in [p.name for p in spark.catalog.listColumns(table, database) if p.isPartition]:

@@ -24,7 +24,7 @@ from flatlog.operators.routing import route_filter
 from flatlog.plans.services import Service, services
 from flatlog.settings import fresh_dir
 from flatlog.sources.logs import table_path
-from flatlog.sources.tables import path_exists
+from flatlog.sources.tables import has_data_files, path_exists, read_written
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +58,7 @@ def merge_new_rows(rows: DataFrame, path: str, days: list) -> None:
     spark = rows.sparkSession
     fresh = rows.distinct()
     if path_exists(spark, path):
-        stored = spark.read.parquet(path).filter(F.col("dt").isin(days)).select(*rows.columns)
+        stored = read_written(spark, path, rows.schema).filter(F.col("dt").isin(days)).select(*rows.columns)
         fresh = fresh.subtract(stored)
     fresh.write.mode("append").partitionBy("dt").parquet(path)
 
@@ -129,7 +129,7 @@ def read_tables(spark: SparkSession, out: str, names: dict[str, str], consumers:
     for display, stored in names.items():
         for consumer in consumers:
             path = f"{out.rstrip('/')}/{consumer}_{stored}"
-            if path_exists(spark, path):
+            if has_data_files(spark, path):
                 frames.append(
                     spark.read.parquet(path).groupBy("dt").agg(F.count(F.lit(1)).alias("row_count")).select(
                         F.lit(display).alias("table_name"), F.lit(consumer).alias("consumer"), "dt", "row_count"
@@ -148,7 +148,7 @@ def stream_base_table(spark: SparkSession, root: str) -> DataFrame:
     run_stream(read_log_stream(spark, table_path(root, svc.log)), base_batch_writer(svc, f"{work}/tables"),
                f"{work}/checkpoint")
     frames = [spark.read.parquet(f"{work}/tables/{c}_base") for c in svc.consumers
-              if path_exists(spark, f"{work}/tables/{c}_base")]
+              if has_data_files(spark, f"{work}/tables/{c}_base")]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -187,7 +187,7 @@ def stream_hold_evaluations(spark: SparkSession, root: str) -> DataFrame:
                f"{work}/checkpoint")
     _, spec = svc.table(table)
     frames = [spark.read.parquet(f"{work}/tables/{c}_{table}") for c in svc.consumers
-              if path_exists(spark, f"{work}/tables/{c}_{table}")]
+              if has_data_files(spark, f"{work}/tables/{c}_{table}")]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
