@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from flatlog.functions.json import finish, parse_json, prune_schema, read_typed
 from flatlog.functions.scalars import date_from_parts, message_element_key
+from flatlog.sources.logs import spread
 
 ROOT = "root"
 ANY = "*any*"
@@ -119,7 +120,7 @@ def parse_messages(df: DataFrame, schema: T.StructType, body: str = "body") -> D
 
     The body is parsed once; every table derived from the result reuses it.
     """
-    return df.withColumn(ROOT, read_typed(parse_json(F.col(body)), schema))
+    return spread(df).withColumn(ROOT, read_typed(parse_json(F.col(body)), schema))
 
 
 def derive_table(

@@ -18,7 +18,7 @@ from flatlog.functions.scalars import unix_millis, utc_date
 from flatlog.plans import entities
 from flatlog.plans.services import harvest, services
 from flatlog.settings import fresh_dir
-from flatlog.sources.logs import read_logs, read_table
+from flatlog.sources.logs import read_logs, read_table, spread
 from flatlog.sources.tables import read_written, write_partitions
 
 #: Largest configuration table that is broadcast instead of shuffled.
@@ -68,7 +68,8 @@ def daily_volume_by_endpoint(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_failure_counts(spark: SparkSession, root: str) -> DataFrame:
     """Messages with a body per dataset and day, and how many fail to parse."""
-    logs = read_logs(spark, root).filter(F.col("body").isNotNull())
+    logs = spread(read_logs(spark, root).filter(F.col("body").isNotNull()).select(
+        "service", "consumer", "direction", "dt", "body"))
     v = parse_json("body")
     ok = v.isNotNull() & is_json_object(v)
     return logs.groupBy("service", "consumer", "direction", "dt").agg(
@@ -132,7 +133,8 @@ DECLARED_FIELDS = {
 def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
     """Top-level body fields the declared harvest schema does not know."""
     log = read_table(spark, root, "harvest_log")
-    msgs = log.filter(F.col("uri").rlike(harvest.request_route().pattern))
+    msgs = spread(log.filter(F.col("uri").rlike(harvest.request_route().pattern)).select(
+        "record_id", "dt", "direction", "body"))
     v = parse_json("body")
     keys = msgs.filter(v.isNotNull() & is_json_object(v)).select(
         "record_id", "dt", "direction", F.explode(F.json_object_keys("body")).alias("field")

@@ -24,7 +24,7 @@ from flatlog.operators.normalize import ENVELOPE, TableSpec, derive_table, neede
 from flatlog.operators.routing import Route, filter_method, filter_regex, route_endpoint, route_filter
 from flatlog.plans.services import DEFAULT_HOST, body_schema, services
 from flatlog.plans.services import harvest, hold, profile, rebalance
-from flatlog.sources.logs import read_table
+from flatlog.sources.logs import read_table, spread
 
 
 def _typed(wire: Column, schema: T.StructType, field: str) -> Column:
@@ -36,7 +36,7 @@ def _evaluations(spark: SparkSession, root: str, host: str = DEFAULT_HOST) -> tu
     """GET evaluate responses of the hold log with the parsed body in ``b``."""
     schema = body_schema(hold.EVALUATE_DDL)
     log = read_table(spark, root, "hold_log")
-    msgs = route_filter(log, hold.evaluate_route(host))
+    msgs = spread(route_filter(log, hold.evaluate_route(host)))
     return msgs.withColumn("b", read_typed(parse_json("body"), schema)), schema
 
 
@@ -59,7 +59,7 @@ def explode_child(spark: SparkSession, root: str) -> DataFrame:
     their parent messages (so the other arrays never multiply them)."""
     schema = body_schema(harvest.REQUEST_DDL)
     log = read_table(spark, root, "harvest_log")
-    msgs = route_filter(log, harvest.request_route())
+    msgs = spread(route_filter(log, harvest.request_route()))
     sec_type = schema["financialSecurities"].dataType
     wire = read_typed(parse_json("body"), schema)
     df = msgs.select(*ENVELOPE, finish(wire.getField("financialSecurities"), sec_type).alias("financialSecurities"))
@@ -71,7 +71,7 @@ def _rebalance_goals(spark: SparkSession, root: str, route: Route, ddl: str, pat
     schema = body_schema(ddl)
     narrowed = prune_schema(schema, paths)
     log = read_table(spark, root, "rebalance_log")
-    msgs = route_filter(log, route)
+    msgs = spread(route_filter(log, route))
     b = read_typed(parse_json("body"), narrowed)
     goals = msgs.select("record_id", "dt", finish(b.getField("goals"), narrowed["goals"].dataType).alias("goals"))
     return goals.select("record_id", "dt", F.explode_outer("goals").alias("goal"))
@@ -117,7 +117,7 @@ def _opportunity_elements(spark: SparkSession, root: str) -> DataFrame:
         ])))
     ])
     log = read_table(spark, root, "harvest_log")
-    msgs = route_filter(log, harvest.response_route())
+    msgs = spread(route_filter(log, harvest.response_route()))
     wire = read_typed(parse_json("body"), narrowed)
     df = msgs.select("correlationId", "req_resp_ts", wire.getField("harvestOpportunities").alias("opps"))
     df = df.select("correlationId", "req_resp_ts", F.posexplode("opps").alias("position", "opp"))
