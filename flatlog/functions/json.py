@@ -70,8 +70,10 @@ def finish(wire: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.ArrayType):
         return F.transform(wire, lambda e: finish(e, dtype.elementType))
     if isinstance(dtype, T.StringType):
-        kind = F.schema_of_variant(wire)
-        nested = F.startswith(kind, F.lit("OBJECT")) | F.startswith(kind, F.lit("ARRAY"))
+        # Typed probes fail fast on scalars, cheaper than naming the schema.
+        nested = F.try_variant_get(wire, "$", "map<string,variant>").isNotNull() | F.try_variant_get(
+            wire, "$", "array<variant>"
+        ).isNotNull()
         return F.when(~nested, F.try_variant_get(wire, "$", "string"))
     if isinstance(dtype, T.BooleanType):
         return F.when(wire == "true", F.lit(True)).when(wire == "false", F.lit(False))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from flatlog.functions.json import body_failure, is_json_object, parse_json
 from flatlog.functions.scalars import unix_millis, utc_date
+from flatlog.operators.normalize import derive_table, needed_schema, parse_messages
 from flatlog.plans import entities
 from flatlog.plans.services import harvest, services
 from flatlog.settings import fresh_dir
@@ -158,14 +159,23 @@ HARVEST_CHILDREN = {
 
 
 def harvest_orphan_children(spark: SparkSession, root: str) -> DataFrame:
-    """Child rows of harvest responses whose opportunity has no row of its own."""
+    """Child rows of harvest responses whose opportunity has no row of its own.
+
+    The response bodies are parsed once into the fields the five tables read
+    and checkpointed to the shared work folder; the opportunity keys and the
+    four child tables are all derived from that copy.
+    """
     svc = services()["harvest"]
     log = read_table(spark, root, svc.log)
+    endpoint, parent_spec = svc.table("resp_harvest_opp_sell_trans")
+    specs = [parent_spec] + [svc.table(t)[1] for t in HARVEST_CHILDREN.values()]
+    schema = needed_schema(endpoint.schema, specs)
+    parsed = parse_messages(entities.endpoint_messages(log, endpoint), schema).drop("body").checkpoint()
     key = ["consumer", "dt", "harvestOpportunityId"]
-    parents = entities.entity_table(log, svc, "resp_harvest_opp_sell_trans").select(*key).distinct()
+    parents = derive_table(parsed, schema, parent_spec).select(*key).distinct()
     out = None
     for name, table in HARVEST_CHILDREN.items():
-        child = entities.entity_table(log, svc, table).select(*key)
+        child = derive_table(parsed, schema, svc.table(table)[1]).select(*key)
         orphans = child.join(parents, key, "left_anti").groupBy("consumer", "dt").agg(
             F.count(F.lit(1)).alias("orphan_rows")
         ).select(F.lit(name).alias("child_table"), "consumer", "dt", "orphan_rows")
