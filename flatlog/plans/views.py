@@ -377,3 +377,40 @@ JOIN (VALUES
 EPOCH_MILLIS_SQL = """
 SELECT record_id, logged_at_ms, epoch_ms(logged_at_ms) AS logged_at FROM gateway_raw
 """
+
+
+def parse_body_columns(df: DataFrame, schema: T.StructType, body: str = "body", prefix: str = "body_") -> DataFrame:
+    """Parse ``body`` into ``schema`` and put its top-level fields beside the
+    other columns; a field whose name is already taken gets ``prefix``.
+    ``parse_failed`` flags non-null bodies that are not JSON objects with
+    unique keys."""
+    b = read_typed(parse_json(body), schema)
+    taken = set(df.columns)
+    fields = [
+        finish(b.getField(f.name), f.dataType).alias(prefix + f.name if f.name in taken else f.name)
+        for f in schema.fields
+    ]
+    return df.select(*[c for c in df.columns if c != body], *fields, parse_failed(body).alias("parse_failed"))
+
+
+def parse_body_view(spark: SparkSession, root: str) -> DataFrame:
+    """Investor-profile messages of every profile endpoint with their body's
+    top-level fields beside the envelope (the body's ``profileId`` becomes
+    ``body_profileId``)."""
+    log = read_table(spark, root, "profile_log")
+    routed = F.lit(False)
+    for route in profile.routes():
+        routed = routed | F.coalesce(route.matches(dated=True), F.lit(False))
+    msgs = spread(log.filter(routed).select(*ENVELOPE, "record_id", "direction", "httpMethod", "body"))
+    return parse_body_columns(msgs, body_schema(profile.BODY_DDL))
+
+
+def flatten_struct_view(spark: SparkSession, root: str) -> DataFrame:
+    """Goal configuration of rebalance requests flattened one level without
+    prefixes, one row per goals[] element (outer)."""
+    goals = _rebalance_goals(
+        spark, root, rebalance.request_route(), rebalance.REQUEST_DDL, [("goals", "goalId"), ("goals", "configuration")]
+    )
+    df = goals.select("record_id", "dt", F.col("goal.goalId").alias("goalId"),
+                      F.col("goal.configuration").alias("configuration"))
+    return nested.flatten_struct(df, "configuration")
