@@ -24,11 +24,19 @@ def endpoint_messages(log: DataFrame, endpoint: Endpoint) -> DataFrame:
 
 
 def entity_table(log: DataFrame, service: Service, table: str) -> DataFrame:
-    """Rows of one table of ``service`` from its log (all days and consumers)."""
-    endpoint, spec = service.table(table)
-    schema = needed_schema(endpoint.schema, [spec])
-    parsed = parse_messages(endpoint_messages(log, endpoint), schema)
-    return derive_table(parsed, schema, spec)
+    """Rows of one table of ``service`` from its log (all days and consumers).
+
+    With several versions of the table, each day's messages are shaped by the
+    version in force on that day and the results are united; columns a
+    version lacks are null in its rows.
+    """
+    versions = service.table_versions(table)
+    out = None
+    for endpoint, spec in versions:
+        schema = needed_schema(endpoint.schema, [spec])
+        rows = derive_table(parse_messages(endpoint_messages(log, endpoint), schema), schema, spec)
+        out = rows if out is None else out.unionByName(rows, allowMissingColumns=True)
+    return out.select(*versions[-1][1].output_names())
 
 
 def service_table(spark: SparkSession, root: str, service: str, table: str, host: str = DEFAULT_HOST) -> DataFrame:

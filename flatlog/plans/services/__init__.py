@@ -36,6 +36,10 @@ class Endpoint:
 class Service:
     """A service's datasets and how they become tables.
 
+    An endpoint may appear in several versions (same route name, disjoint
+    validity windows, each with its own body shape and table definitions);
+    every message is read with the version in force on its staging day.
+
     ``valid_from`` / ``valid_to`` bound the staging days the body schemas
     cover; with ``reject_outside`` a requested day outside them fails the run
     before anything is written.
@@ -52,18 +56,33 @@ class Service:
     valid_to: date = date(9999, 12, 31)
     reject_outside: bool = False
 
+    def __post_init__(self) -> None:
+        # Versions of one endpoint (same route name) must not overlap in time.
+        by_route: dict[str, list[Route]] = {}
+        for ep in self.endpoints:
+            by_route.setdefault(ep.route.name, []).append(ep.route)
+        for name, routes in by_route.items():
+            routes = sorted(routes, key=lambda r: r.valid_from)
+            for a, b in zip(routes, routes[1:]):
+                if b.valid_from <= a.valid_to:
+                    raise ValueError(f"{self.name}: versions of endpoint {name} overlap")
+
     def table_names(self) -> list[str]:
         names: list[str] = []
         for ep in self.endpoints:
             names += [t.name for t in ep.tables if t.name not in names]
         return names
 
+    def table_versions(self, name: str) -> list[tuple[Endpoint, TableSpec]]:
+        """Every (endpoint version, definition) of a table, oldest first."""
+        found = [(ep, t) for ep in self.endpoints for t in ep.tables if t.name == name]
+        if not found:
+            raise KeyError(f"{self.name} has no table {name}")
+        return sorted(found, key=lambda et: et[0].route.valid_from)
+
     def table(self, name: str) -> tuple[Endpoint, TableSpec]:
-        for ep in self.endpoints:
-            for t in ep.tables:
-                if t.name == name:
-                    return ep, t
-        raise KeyError(f"{self.name} has no table {name}")
+        """The latest version of a table and its endpoint."""
+        return self.table_versions(name)[-1]
 
 
 @lru_cache(maxsize=None)

@@ -6,6 +6,7 @@ Each function takes a session and the folder holding the logs.
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import re
 from dataclasses import dataclass
@@ -20,9 +21,10 @@ from flatlog.functions.json import finish, is_json_object, parse_failed, parse_j
 from flatlog.functions.scalars import date_from_parts as parts_to_date
 from flatlog.functions.scalars import epoch_millis, message_element_key
 from flatlog.operators import nested, tables
-from flatlog.operators.normalize import ENVELOPE, TableSpec, derive_table, needed_schema, parse_messages
+from flatlog.operators.normalize import ENVELOPE, TableSpec
 from flatlog.operators.routing import Route, filter_method, filter_regex, route_endpoint, route_filter
-from flatlog.plans.services import DEFAULT_HOST, body_schema, services
+from flatlog.plans.entities import entity_table
+from flatlog.plans.services import DEFAULT_HOST, Endpoint, body_schema, services
 from flatlog.plans.services import harvest, hold, profile, rebalance
 from flatlog.sources.logs import read_table, spread
 
@@ -298,27 +300,34 @@ def versioned_parse(spark: SparkSession, root: str) -> DataFrame:
     return out.select("record_id", "dt", "schema_version", "processType", "runType", "rebalanceRequestedUserId")
 
 
-def versioned_transform(spark: SparkSession, root: str) -> DataFrame:
-    """Rebalance goals shaped by the table definition in force on each day:
-    goal id and value only until 2022-02-27, every column from 2022-02-28."""
-    svc = services()["rebalance"]
-    endpoint, full = svc.table("goals_resp")
-    early = TableSpec(full.name, columns=tuple(c for c in full.columns if c.name in ("goalId", "goalValue")),
-                      levels=full.levels, gate=full.gate)
-    log = read_table(spark, root, "rebalance_log")
-    msgs = route_filter(log, endpoint.route, dated=True).select(*ENVELOPE, "body")
+#: Definitions of the rebalance goal table: goal id and value only until
+#: 2022-02-27, every column from 2022-02-28.
+GOAL_TABLE_VERSIONS = (
+    (date(2022, 1, 21), date(2022, 2, 27), ("goalId", "goalValue")),
+    (date(2022, 2, 28), date(9999, 12, 31), None),
+)
 
-    def shape(spec: TableSpec):
-        def fn(df: DataFrame, v: Version) -> DataFrame:
-            schema = needed_schema(endpoint.schema, [spec])
-            return derive_table(parse_messages(df, schema), schema, spec)
-        return fn
 
-    out = versioned(msgs, [
-        (Version(1, date(2022, 1, 21), date(2022, 2, 27)), shape(early)),
-        (Version(2, date(2022, 2, 28), date(9999, 12, 31)), shape(full)),
-    ])
-    return out.select(*full.output_names())
+def versioned_goals_service(host: str = DEFAULT_HOST):
+    """The rebalance service with two versions of its goal table."""
+    svc = services(host)["rebalance"]
+    response = rebalance.response_route(host)
+    endpoints = [ep for ep in svc.endpoints if ep.route.name != response.name]
+    for start, end, names in GOAL_TABLE_VERSIONS:
+        spec = rebalance.GOALS
+        if names is not None:
+            spec = TableSpec(spec.name, columns=tuple(c for c in spec.columns if c.name in names),
+                             levels=spec.levels, gate=spec.gate)
+        route = Route(response.name, response.direction, response.method, response.pattern, start, end)
+        endpoints.append(Endpoint(route, rebalance.RESPONSE_DDL, (spec,)))
+    return dataclasses.replace(svc, endpoints=tuple(endpoints))
+
+
+def versioned_transform(spark: SparkSession, root: str) -> DataFrame:
+    """Rebalance goals shaped by the table definition in force on each day;
+    columns an older definition lacks are null in its rows."""
+    svc = versioned_goals_service()
+    return entity_table(read_table(spark, root, svc.log), svc, "goals_resp")
 
 
 def select_output(spark: SparkSession, root: str) -> DataFrame:

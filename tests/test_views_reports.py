@@ -296,3 +296,30 @@ def test_masking(spark, scratch):
             if h["name"].lower() == "authorization":
                 assert h["value"] is None
     assert checked > 0
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_versioned_transform(spark, folder):
+    svc = views.versioned_goals_service()
+    names = svc.table("goals_resp")[1].output_names()
+    want = set()
+    msgs = messages(folder, "rebalance_log")
+    for ep, spec in svc.table_versions("goals_resp"):
+        own = spec.output_names()
+        for r in brute.table_rows(msgs, ep, spec, ep.schema):
+            row = dict(zip(own, r))
+            want.add(tuple(row.get(n) for n in names))
+    got = spark_multiset(views.versioned_transform(spark, data_dir(folder)))
+    assert max(got.values()) == 1 and set(got) == want
+
+
+def test_job_writes_every_table_version(spark, scratch):
+    from flatlog.plans import jobs
+    from flatlog.sources.logs import read_table
+
+    svc = views.versioned_goals_service()
+    root = data_dir("sf0.001")
+    jobs.run_service_job(spark, svc, read_table(spark, root, svc.log), scratch, tables={"goals_resp"}, database=None)
+    got = spark.read.parquet(jobs.table_location(scratch, svc, "pas_goals_resp"))
+    want = views.versioned_transform(spark, root)
+    assert spark_multiset(got.select(*want.columns)) == spark_multiset(want)
