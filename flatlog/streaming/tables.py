@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import logging
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,7 +61,7 @@ def merge_new_rows(rows: DataFrame, path: str, days: list) -> None:
     if path_exists(spark, path):
         stored = read_written(spark, path, rows.schema).filter(F.col("dt").isin(days)).select(*rows.columns)
         fresh = fresh.subtract(stored)
-    fresh.write.mode("append").partitionBy("dt").parquet(path)
+    fresh.hint("rebalance", "dt").write.mode("append").partitionBy("dt").parquet(path)
 
 
 def run_stream(stream: DataFrame, per_batch, checkpoint: str, once: bool = True):
@@ -96,29 +97,36 @@ def base_batch_writer(service: Service, out: str):
     return per_batch
 
 
-def tables_batch_writer(service: Service, out: str, tables: list[str] | None = None):
+def tables_batch_writer(service: Service, out: str, tables: list[str] | None = None, parallel_writes: int = 8):
     """``foreachBatch`` function maintaining ``{consumer}_{table}`` below ``out``
     for the chosen tables (default: all) of ``service``.  Each batch parses
-    its bodies once per endpoint (kept for the batch only)."""
+    its bodies once per endpoint (kept for the batch only) and merges the
+    independent tables from a few driver threads at once."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         touched = _touched(batch.filter(F.col("consumer").isNotNull() & F.col("dt").isNotNull()))
         if not touched:
             return
-        for ep in service.endpoints:
-            specs = [t for t in ep.tables if tables is None or t.name in tables]
-            if not specs:
-                continue
-            schema = needed_schema(ep.schema, specs)
-            msgs = route_filter(batch, ep.route, dated=True).select(*ENVELOPE, "body")
-            parsed = parse_messages(msgs, schema).drop("body").persist()
-            try:
+        cached, merges = [], []
+        try:
+            for ep in service.endpoints:
+                specs = [t for t in ep.tables if tables is None or t.name in tables]
+                if not specs:
+                    continue
+                schema = needed_schema(ep.schema, specs)
+                msgs = route_filter(batch, ep.route, dated=True).select(*ENVELOPE, "body")
+                parsed = parse_messages(msgs, schema).drop("body").persist()
+                cached.append(parsed)
+                parsed.count()  # fill the cache once, before concurrent readers start
                 for spec in specs:
                     for consumer, days in touched.items():
                         rows = derive_table(parsed.filter(F.col("consumer") == consumer), schema, spec, distinct=False)
-                        merge_new_rows(rows, f"{out.rstrip('/')}/{consumer}_{spec.name}", days)
-            finally:
-                parsed.unpersist()
+                        merges.append((rows, f"{out.rstrip('/')}/{consumer}_{spec.name}", days))
+            with ThreadPoolExecutor(max_workers=max(1, min(parallel_writes, len(merges)))) as pool:
+                list(pool.map(lambda m: merge_new_rows(*m), merges))
+        finally:
+            for df in cached:
+                df.unpersist()
 
     return per_batch
 
