@@ -4,7 +4,6 @@ the sink behaviours the daily jobs rely on (per-day overwrite, catalog)."""
 from __future__ import annotations
 
 import dataclasses
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +19,6 @@ from flatlog.sources.gateway import read_envelopes, staged_records
 from flatlog.sources.logs import SERVICE_LOGS, read_table, scan_staged
 from flatlog.sources.tables import read_written, write_partitions
 
-log = logging.getLogger(__name__)
-
 DATASET_KEYS = ["service", "consumer", "direction"]
 
 

@@ -13,7 +13,6 @@ batch reads back only the partitions of the days it touches.
 
 from __future__ import annotations
 
-import logging
 import os
 from concurrent.futures import ThreadPoolExecutor
 
@@ -27,8 +26,6 @@ from flatlog.settings import fresh_dir
 from flatlog.sources.logs import table_path
 from flatlog.sources.tables import has_data_files, path_exists, read_written
 
-log = logging.getLogger(__name__)
-
 #: Columns of a staged log, in stored order.
 LOG_SCHEMA = (
     "record_id BIGINT, correlationId STRING, profileId STRING, sessionId STRING, consumerId STRING, "
@@ -104,11 +101,14 @@ def tables_batch_writer(service: Service, out: str, tables: list[str] | None = N
     independent tables from a few driver threads at once."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = _touched(batch.filter(F.col("consumer").isNotNull() & F.col("dt").isNotNull()))
-        if not touched:
-            return
-        cached, merges = [], []
+        # A micro-batch is bounded by the trigger's file limit; keep it for the
+        # batch so the source is read once.
+        batch = batch.persist()
+        cached, merges = [batch], []
         try:
+            touched = _touched(batch.filter(F.col("consumer").isNotNull() & F.col("dt").isNotNull()))
+            if not touched:
+                return
             for ep in service.endpoints:
                 specs = [t for t in ep.tables if tables is None or t.name in tables]
                 if not specs:
