@@ -323,3 +323,27 @@ def test_job_writes_every_table_version(spark, scratch):
     got = spark.read.parquet(jobs.table_location(scratch, svc, "pas_goals_resp"))
     want = views.versioned_transform(spark, root)
     assert spark_multiset(got.select(*want.columns)) == spark_multiset(want)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_select_output_and_parse_by_example(spark, folder):
+    schema = evaluate_ddl()
+    want_sel, want_ex = set(), Counter()
+    for m in messages(folder, "hold_log"):
+        doc = brute.parse_object(m["body"])
+        if matches(m, "response", "GET", HOLD):
+            hr = brute.t_bool((doc or {}).get("holdRebalance"))
+            if brute.t_timestamp((doc or {}).get("lastUpdated")) is not None:
+                want_sel.add((m["profileId"], m["dt"], hr))
+        if matches(m, "response", "GET", EVALUATE):
+            vals = tuple(brute._hashable(brute.typed((doc or {}).get(f.name), f.dataType)) for f in schema.fields)
+            want_ex[(m["record_id"], m["dt"], *vals, m["body"] is not None and doc is None)] += 1
+    root = data_dir(folder)
+    got_sel = spark_multiset(views.select_output(spark, root))
+    assert max(got_sel.values(), default=1) == 1 and set(got_sel) == want_sel
+    got_ex = Counter()
+    for r in views.parse_by_example(spark, root).collect():
+        details = None if r[2] is None else tuple(None if d is None else (("applicationCode", d[0]), ("message", d[1])) for d in r[2])
+        trig = None if r[3] is None else tuple(r[3])
+        got_ex[(r[0], r[1], details, trig, r[4], r[5])] += 1
+    assert got_ex == want_ex
