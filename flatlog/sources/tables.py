@@ -28,6 +28,7 @@ def write_partitions(
     days: list[date],
     partition: str = "dt",
     max_records_per_file: int = MAX_RECORDS_PER_FILE,
+    restricted: bool = False,
 ) -> dict[date, int]:
     """Write ``df`` into ``path`` partitioned by ``partition``, replacing only
     the partitions of ``days``; a day of ``days`` without rows is cleared.
@@ -36,12 +37,18 @@ def write_partitions(
     write itself, computed in its final stage, so the plan runs only once.
     A ``REBALANCE`` hint lets adaptive execution split a large day across
     tasks and merge small ones, which bounds both file sizes and file counts.
+
+    ``restricted`` says the caller already limited ``df`` to ``days`` at its
+    source.  The day filter is then not repeated on top of the plan, where,
+    over wide projections of nested fields, Catalyst's constraint
+    propagation can grow without bound.
     """
     days = sorted(set(days))
     if not days:
         return {}
     spark = df.sparkSession
-    rows = df.filter(F.col(partition).isin(days)).hint("rebalance", partition)
+    rows = df if restricted else df.filter(F.col(partition).isin(days))
+    rows = rows.hint("rebalance", partition)
     obs = Observation(f"written_{uuid.uuid4().hex}")
     metrics = [F.count_if(F.col(partition) == F.lit(d)).alias(d.isoformat()) for d in days]
     (
