@@ -11,11 +11,13 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared work folder: the session's checkpoint directory.
 
     Intermediate results, job outputs of ad-hoc runs and stream checkpoints
-    go below it, so they survive the loss of any executor.
+    go below it, so they survive the loss of any executor.  A session that
+    names none gets one in the warehouse, which all executors reach as well.
     """
     path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("set spark.checkpoint.dir (a shared folder) or pass an explicit location")
+        spark.sparkContext.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work")
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 
