@@ -28,9 +28,16 @@ _INTEGRAL = (T.LongType, T.IntegerType, T.ShortType, T.ByteType)
 def parse_json(body: Column | str) -> Column:
     """VARIANT of a JSON text, or null when it is not well-formed JSON.
 
-    Objects that repeat a key (at any depth) are rejected as well.
+    Objects that repeat a key (at any depth) are rejected as well, and so is
+    text after the value: the parser alone would ignore it, so it is given an
+    array that ends with the text's length, and must have read that far.
     """
-    return F.try_parse_json(_col(body))
+    text = _col(body)
+    size = F.length(text)
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), size.cast("string"), F.lit("]")))
+    value = lambda v: F.when((F.try_variant_get(v, "$[1]", "int") == size) & F.try_variant_get(v, "$[2]", "variant").isNull(),
+                             F.try_variant_get(v, "$[0]", "variant"))
+    return F.transform(F.array(whole), value)[0]
 
 
 def is_json_object(variant: Column) -> Column:
@@ -70,11 +77,9 @@ def finish(wire: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.ArrayType):
         return F.transform(wire, lambda e: finish(e, dtype.elementType))
     if isinstance(dtype, T.StringType):
-        # Typed probes fail fast on scalars, cheaper than naming the schema.
-        nested = F.try_variant_get(wire, "$", "map<string,variant>").isNotNull() | F.try_variant_get(
-            wire, "$", "array<variant>"
-        ).isNotNull()
-        return F.when(~nested, F.try_variant_get(wire, "$", "string"))
+        # Strings, and integers as their digits; a decimal of scale 0 is an integer beyond 64 bits.
+        plain = F.schema_of_variant(wire).rlike(r"^(STRING|BIGINT|DECIMAL\([0-9]+,0\))$")
+        return F.when(plain, F.try_variant_get(wire, "$", "string"))
     if isinstance(dtype, T.BooleanType):
         return F.when(wire == "true", F.lit(True)).when(wire == "false", F.lit(False))
     if isinstance(dtype, _INTEGRAL):

@@ -24,9 +24,6 @@ from pyspark.sql import types as T
 #: Strength of each action: on one path the strongest applies.
 ACTION_RANK = {"redact": 3, "hash": 2, "mask": 1}
 
-#: Largest rules table read on the driver.
-MAX_RULES = 10_000
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -51,8 +48,6 @@ def load_rules(rules: DataFrame) -> dict[str, dict]:
 
     Returns ``{service: {"payload": {path: Rule}, "headers": {name: Rule}}}``.
     """
-    if rules.limit(MAX_RULES + 1).count() > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} masking rules")
     out: dict[str, dict] = {}
     for r in rules.filter(F.col("active")).collect():
         action = (r["action"] or "").strip().lower()

@@ -66,23 +66,25 @@ def backfill_batches(
 ) -> DataFrame:
     """Backfill ``start``..``end`` in batches of ``interval`` days.
 
-    Batch numbers already recorded in the ``progress`` table (default:
-    ``{out_root}/_batches``) are skipped; each finished batch is appended to
-    it.  A failing batch raises and stops the backfill.  Returns one row per
+    Batches of the same service and days that the ``progress`` table (default:
+    ``{out_root}/_batches``) has are skipped; each finished batch is appended
+    to it.  A failing batch raises and stops the backfill.  Returns one row per
     batch with the number of its days that have input.
     """
     progress = progress or f"{out_root.rstrip('/')}/_batches"
     plan = batches(start, end, interval)
-    done: set[int] = set()
+    done: set[tuple[date, date]] = set()
     if path_exists(spark, progress):
-        done = {r[0] for r in spark.read.parquet(progress).select("batch_no").distinct().collect()}
+        finished = spark.read.parquet(progress).filter(F.col("service") == service_name)
+        done = {(r.first_dt, r.last_dt) for r in finished.select("first_dt", "last_dt").distinct().collect()}
     for n, first, last in plan:
-        if n in done:
+        if (first, last) in done:
             log.info("batch %d (%s..%s) already done", n, first, last)
             continue
         backfill_range(spark, service_name, source, out_root, first, last)
         spark.createDataFrame(
-            [(n, first, last, datetime.now(timezone.utc))], "batch_no INT, first_dt DATE, last_dt DATE, finished_at TIMESTAMP"
+            [(service_name, n, first, last, datetime.now(timezone.utc))],
+            "service STRING, batch_no INT, first_dt DATE, last_dt DATE, finished_at TIMESTAMP",
         ).write.mode("append").parquet(progress)
     return batch_summary(spark, source, start, end, interval)
 

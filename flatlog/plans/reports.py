@@ -4,13 +4,12 @@ rows, quarantines, the current hold state and approximate statistics.
 
 Every report is a single Spark plan over the logs (aggregations use partial,
 map-side aggregation, so a hot profile or day never lands whole in one task).
-The two configuration tables (routes, masking rules) are small fixed lists;
-they are broadcast only after their size is checked.
+The endpoint table is configuration and becomes constant predicates.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flatlog.functions.json import body_failure, is_json_object, parse_json
@@ -19,57 +18,40 @@ from flatlog.operators.normalize import derive_table, needed_schema, parse_messa
 from flatlog.plans import entities
 from flatlog.plans.services import harvest, services
 from flatlog.settings import fresh_dir
-from flatlog.sources.logs import read_logs, read_table, spread
+from flatlog.sources.logs import read_logs, read_table
 from flatlog.sources.tables import read_written, write_partitions
 
-#: Largest configuration table that is broadcast instead of shuffled.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``limit`` rows; otherwise
-    unchanged, so the join falls back to a shuffle join."""
-    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
-
-
-def _route_match(logs: DataFrame, routes: DataFrame) -> tuple[DataFrame, object]:
-    cond = (
-        (logs["service"] == routes["r_service"])
-        & (logs["consumer"] == routes["r_consumer"])
-        & (logs["direction"] == routes["r_direction"])
-        & logs["dt"].between(routes["valid_from"], routes["valid_to"])
-        & (routes["http_method"].isNull() | (logs["httpMethod"] == routes["http_method"]))
-        & logs["uri"].isNotNull()
-        & F.expr("uri RLIKE uri_pattern")
-    )
-    return small_side(routes), cond
+def _matching_routes(spark: SparkSession, root: str) -> Column:
+    """The ids of the configured endpoints that a message matches.
 
+    The endpoint table is configuration: one predicate per endpoint, with its
+    pattern as a constant, needs no join.
+    """
+    def matches(r: Row) -> Column:
+        found = ((F.col("service") == r.service) & (F.col("consumer") == r.consumer) & (F.col("direction") == r.direction)
+                 & F.col("dt").between(F.lit(r.valid_from), F.lit(r.valid_to)) & F.col("uri").rlike(r.uri_pattern))
+        return found if r.http_method is None else found & (F.col("httpMethod") == r.http_method)
 
-def _routes(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "endpoint_routes").select(
-        "route_id", F.col("service").alias("r_service"), F.col("consumer").alias("r_consumer"),
-        F.col("direction").alias("r_direction"), "http_method", "uri_pattern", "valid_from", "valid_to",
-    )
+    routes = read_table(spark, root, "endpoint_routes").collect()
+    return F.array_compact(F.array(F.lit(None).cast("long"), *[F.when(matches(r), F.lit(r.route_id).cast("long")) for r in routes]))
 
 
 def unrouted_messages(spark: SparkSession, root: str) -> DataFrame:
     """Logged messages that match no configured endpoint (distinct)."""
     logs = read_logs(spark, root).select("service", "record_id", "dt", "consumer", "direction", "httpMethod", "uri")
-    routes, cond = _route_match(logs, _routes(spark, root))
-    return logs.join(routes, cond, "left_anti").distinct()
+    return logs.filter(F.size(_matching_routes(spark, root)) == 0).distinct()
 
 
 def daily_volume_by_endpoint(spark: SparkSession, root: str) -> DataFrame:
     """Distinct messages each configured endpoint receives per staging day."""
     logs = read_logs(spark, root).select("service", "record_id", "dt", "consumer", "direction", "httpMethod", "uri")
-    routes, cond = _route_match(logs, _routes(spark, root))
-    matched = logs.join(routes, cond, "inner")
+    matched = logs.select(F.explode(_matching_routes(spark, root)).alias("route_id"), "dt", "record_id")
     return matched.groupBy("route_id", "dt").agg(F.count_distinct("record_id").alias("messages"))
 
 
 def parse_failure_counts(spark: SparkSession, root: str) -> DataFrame:
     """Messages with a body per dataset and day, and how many fail to parse."""
-    logs = spread(read_logs(spark, root).filter(F.col("body").isNotNull()).select(
+    logs = (read_logs(spark, root).filter(F.col("body").isNotNull()).select(
         "service", "consumer", "direction", "dt", "body"))
     v = parse_json("body")
     ok = v.isNotNull() & is_json_object(v)
@@ -134,7 +116,7 @@ DECLARED_FIELDS = {
 def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
     """Top-level body fields the declared harvest schema does not know."""
     log = read_table(spark, root, "harvest_log")
-    msgs = spread(log.filter(F.col("uri").rlike(harvest.request_route().pattern)).select(
+    msgs = (log.filter(F.col("uri").rlike(harvest.request_route().pattern)).select(
         "record_id", "dt", "direction", "body"))
     v = parse_json("body")
     keys = msgs.filter(v.isNotNull() & is_json_object(v)).select(

@@ -104,7 +104,7 @@ def daily_service(host: str = DEFAULT_HOST) -> Service:
     return Service(
         name="hold_daily",
         log="hold_log",
-        database="hold",
+        database="hold_daily",
         consumers=("da", "pas"),
         directions=("request", "response"),
         base_columns=ENVELOPE_BASE,

@@ -26,7 +26,7 @@ from flatlog.operators.routing import Route, filter_method, filter_regex, route_
 from flatlog.plans.entities import entity_table
 from flatlog.plans.services import DEFAULT_HOST, Endpoint, body_schema, services
 from flatlog.plans.services import harvest, hold, profile, rebalance
-from flatlog.sources.logs import read_table, spread
+from flatlog.sources.logs import read_table
 
 
 def _typed(wire: Column, schema: T.StructType, field: str) -> Column:
@@ -38,7 +38,7 @@ def _evaluations(spark: SparkSession, root: str, host: str = DEFAULT_HOST) -> tu
     """GET evaluate responses of the hold log with the parsed body in ``b``."""
     schema = body_schema(hold.EVALUATE_DDL)
     log = read_table(spark, root, "hold_log")
-    msgs = spread(route_filter(log, hold.evaluate_route(host)))
+    msgs = route_filter(log, hold.evaluate_route(host))
     return msgs.withColumn("b", read_typed(parse_json("body"), schema)), schema
 
 
@@ -61,7 +61,7 @@ def explode_child(spark: SparkSession, root: str) -> DataFrame:
     their parent messages (so the other arrays never multiply them)."""
     schema = body_schema(harvest.REQUEST_DDL)
     log = read_table(spark, root, "harvest_log")
-    msgs = spread(route_filter(log, harvest.request_route()))
+    msgs = route_filter(log, harvest.request_route())
     sec_type = schema["financialSecurities"].dataType
     wire = read_typed(parse_json("body"), schema)
     df = msgs.select(*ENVELOPE, finish(wire.getField("financialSecurities"), sec_type).alias("financialSecurities"))
@@ -73,7 +73,7 @@ def _rebalance_goals(spark: SparkSession, root: str, route: Route, ddl: str, pat
     schema = body_schema(ddl)
     narrowed = prune_schema(schema, paths)
     log = read_table(spark, root, "rebalance_log")
-    msgs = spread(route_filter(log, route))
+    msgs = route_filter(log, route)
     b = read_typed(parse_json("body"), narrowed)
     goals = msgs.select("record_id", "dt", finish(b.getField("goals"), narrowed["goals"].dataType).alias("goals"))
     return goals.select("record_id", "dt", F.explode_outer("goals").alias("goal"))
@@ -119,7 +119,7 @@ def _opportunity_elements(spark: SparkSession, root: str) -> DataFrame:
         ])))
     ])
     log = read_table(spark, root, "harvest_log")
-    msgs = spread(route_filter(log, harvest.response_route()))
+    msgs = route_filter(log, harvest.response_route())
     wire = read_typed(parse_json("body"), narrowed)
     df = msgs.select("correlationId", "req_resp_ts", wire.getField("harvestOpportunities").alias("opps"))
     df = df.select("correlationId", "req_resp_ts", F.posexplode("opps").alias("position", "opp"))
@@ -410,7 +410,7 @@ def parse_body_view(spark: SparkSession, root: str) -> DataFrame:
     routed = F.lit(False)
     for route in profile.routes():
         routed = routed | F.coalesce(route.matches(dated=True), F.lit(False))
-    msgs = spread(log.filter(routed).select(*ENVELOPE, "record_id", "direction", "httpMethod", "body"))
+    msgs = (log.filter(routed).select(*ENVELOPE, "record_id", "direction", "httpMethod", "body"))
     return parse_body_columns(msgs, body_schema(profile.BODY_DDL))
 
 

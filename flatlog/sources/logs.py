@@ -28,19 +28,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over at least the cluster's default parallelism.
-
-    Parsing bodies is the heaviest step; a log stored as a few large,
-    unsplittable files would otherwise be parsed by a few tasks.  Large
-    inputs already scan as many partitions, so this adds no shuffle there.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def read_logs(spark: SparkSession, root: str, services: list[str] | None = None) -> DataFrame:
     """The staged logs of several services, united, with a ``service`` column."""
     names = services or list(SERVICE_LOGS)

@@ -114,8 +114,8 @@ def publish(
     """Register the table stored at ``path`` as ``database.table``.
 
     The database is created if missing (at ``database_location`` when
-    given).  The table is external, so dropping it never deletes data; an
-    existing registration is pointed at ``path``.  A managed table of the
+    given).  The table is external, so dropping it never deletes data; a
+    registration of another folder is dropped with its partitions and made anew.  A managed table of the
     same name is refused rather than replaced.  Writers keep writing by path
     with dynamic partition overwrite, so re-running one day through the
     catalog never replaces the other days.
@@ -128,7 +128,9 @@ def publish(
         if (info.get("Type") or "").upper() == "MANAGED":
             raise ValueError(f"{database}.{table} is a managed table; refusing to re-point it")
         if (info.get("Location") or "").rstrip("/") not in (path.rstrip("/"), "file:" + path.rstrip("/")):
-            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            spark.sql(f"DROP TABLE {name}")
+    if spark.catalog.tableExists(f"{database}.{table}"):
+        pass
     elif schema is not None:
         spark.sql(f"CREATE TABLE {name} ({table_ddl(schema)}) USING parquet PARTITIONED BY (dt) LOCATION '{path}'")
     else:

@@ -51,16 +51,9 @@ def parse_object(body):
 
 
 def t_string(v):
-    if v is None or isinstance(v, (dict, list)):
-        return None
-    if isinstance(v, bool):
-        return "true" if v else "false"
-    if isinstance(v, int):
+    if isinstance(v, int) and not isinstance(v, bool):
         return str(v)
-    if isinstance(v, Decimal):
-        text = format(v, "f")
-        return text.rstrip("0").rstrip(".") if "." in text else text
-    return v
+    return v if isinstance(v, str) else None
 
 
 def t_bool(v):

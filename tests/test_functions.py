@@ -6,6 +6,7 @@ import datetime as dt
 import hashlib
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +20,7 @@ from flatlog.functions import (
     parse_failed,
     utc_date,
 )
+from flatlog.functions.json import parse_json
 
 DDL = "b BOOLEAN, i BIGINT, s STRING, d DATE, t TIMESTAMP, m DECIMAL(38,2), arr ARRAY<STRUCT<x BIGINT>>"
 
@@ -120,3 +122,20 @@ def test_json_text_of_nested_values(spark):
     got = df.select(F.to_json(p["details"]), F.to_json(p["tags"])).collect()
     assert got[0][0] == "[]" and got[0][1] is None
     assert got[1][0] == '[{"applicationCode":"A","message":"é x"}]' and got[1][1] == '["F"]'
+
+
+@pytest.mark.parametrize("body, whole", [
+    ('{"a":1}', True), (' {"a":1} ', True), ('{"a":1} x', False), ('{"a":1}{"b":2}', False), ('{"a":1},{"b":2}', False),
+    ('{"a":1}],[{"b":2}', False), ('{"a":1},10', False), ('{"a":1,"a":2}', False), ("", False), ("[1]", True), ("{'a':1}", False),
+])
+def test_a_body_is_parsed_only_as_a_whole(spark, body, whole):
+    row = spark.createDataFrame([(body,)], "body string").select(parse_json("body").isNotNull()).first()
+    assert row[0] is whole
+
+
+def test_string_fields_take_strings_and_integers_only(spark):
+    body = '{"a":"x","b":7,"c":true,"d":1.50,"e":{"f":1},"g":123456789012345678901234567890}'
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in "abcdeg"])
+    wire = spark.createDataFrame([(body,)], "body string").select(parse_body("body", schema).alias("w"))
+    assert tuple(wire.select(finish(F.col("w"), schema).alias("v")).select("v.*").first()) == (
+        "x", "7", None, None, None, "123456789012345678901234567890")

@@ -127,10 +127,15 @@ def test_backfill_batches_resume(spark, scratch):
     assert plan == [(1, start, dt.date(2022, 1, 6)), (2, dt.date(2022, 1, 7), dt.date(2022, 1, 10)),
                     (3, dt.date(2022, 1, 11), end)]
     progress = f"{scratch}/_batches"
-    spark.createDataFrame([(1, start, dt.date(2022, 1, 6), None)],
-                          "batch_no INT, first_dt DATE, last_dt DATE, finished_at TIMESTAMP").write.parquet(progress)
+    spark.createDataFrame([("profile", 1, start, dt.date(2022, 1, 6), None)],
+                          "service STRING, batch_no INT, first_dt DATE, last_dt DATE, finished_at TIMESTAMP").write.parquet(progress)
     summary = backfill.backfill_batches(spark, "profile", log, scratch, start, end, 4, progress)
     assert [r[0] for r in summary.orderBy("batch_no").collect()] == [1, 2, 3]
     written = spark.read.parquet(f"{scratch}/profile/pas_base").select("dt").distinct().collect()
     assert all(r[0] > dt.date(2022, 1, 6) for r in written)
-    assert sorted(r[0] for r in spark.read.parquet(progress).collect()) == [1, 2, 3]
+    assert sorted(r.batch_no for r in spark.read.parquet(progress).collect()) == [1, 2, 3]
+    # another range of days is not taken for finished
+    later = dt.date(2022, 1, 20)
+    backfill.backfill_batches(spark, "profile", log, scratch, later, later, 4, progress)
+    days = {r[0] for r in spark.read.parquet(f"{scratch}/profile/pas_base").select("dt").distinct().collect()}
+    assert later in days and len(days) > 1
