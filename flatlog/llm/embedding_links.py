@@ -134,7 +134,8 @@ def count_links(units: DataFrame, graph: DataFrame) -> tuple[DataFrame, DataFram
     both = saved(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
     # with what is linked to a saturated vector, a region has all of its vectors' links
     full = saved(full.union(both.join(full.withColumnRenamed("id", "b"), "b").select("a")).distinct(), "dense")
-    dense = units.join(full, "id").join(groups.withColumnRenamed("node", "id"), "id")
+    dense = (units.join(full, "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
+             .withColumn("component", F.coalesce("component", "id")))
     inside = full.select(F.col("id").alias("a")).join(both, "a").join(full.select(F.col("id").alias("b")), "b").select("a", "b")
     single = (both.join(inside, ["a", "b"], "left_anti").join(units.select(F.col("id").alias("b"), "n"), "b")
               .groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("links")))

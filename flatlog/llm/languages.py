@@ -101,7 +101,7 @@ class LanguageModel:
 
 def _machine(rows: DataFrame, column: str, first: str, second: str) -> tuple[str, str, np.ndarray, float]:
     pair = rows.filter(F.col(column).isin(first, second)).select("profile", (F.col(column) == second).cast("double").alias("label"))
-    fitted = LinearSVC(featuresCol="profile", regParam=1e-4, maxIter=30, standardization=False).fit(pair)
+    fitted = LinearSVC(featuresCol="profile", regParam=1e-4, maxIter=20, tol=1e-3, standardization=False).fit(pair)
     return first, second, fitted.coefficients.toArray(), fitted.intercept
 
 
