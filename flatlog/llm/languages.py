@@ -7,18 +7,18 @@ language.  Texts are described by the shares of their letter sequences.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from flatlog.llm.texts import held_out, list_array, small_batches, text_bytes
+from flatlog.llm.texts import held_out, list_array, saved, small_batches, text_bytes
 from flatlog.sources.logs import read_table
 
 #: Languages by family; any other language is a family of its own.
@@ -99,10 +99,41 @@ class LanguageModel:
         return languages, np.clip(scores, 0, 1)
 
 
-def _machine(rows: DataFrame, column: str, first: str, second: str) -> tuple[str, str, np.ndarray, float]:
-    pair = rows.filter(F.col(column).isin(first, second)).select("profile", (F.col(column) == second).cast("double").alias("label"))
-    fitted = LinearSVC(featuresCol="profile", regParam=1e-4, maxIter=20, tol=1e-3, standardization=False).fit(pair)
-    return first, second, fitted.coefficients.toArray(), fitted.intercept
+def fit_machine(rows: np.ndarray, signs: np.ndarray, ridge: float = 1e-4, steps: int = 200) -> tuple[np.ndarray, float]:
+    """Weights and offset of a linear support vector machine with squared hinge loss, by accelerated gradients."""
+    inputs = np.column_stack([rows, np.ones(len(rows), np.float32)])
+    weights = ahead = np.zeros(inputs.shape[1], np.float32)
+    for step in range(steps):
+        short = np.maximum(0, 1 - signs * (inputs @ ahead))
+        slope = -2 / len(rows) * ((signs * short) @ inputs)
+        slope[:-1] += ridge * ahead[:-1]
+        last, weights = weights, ahead - slope / 4
+        ahead = weights + step / (step + 3) * (weights - last)
+    return weights[:-1], float(weights[-1])
+
+
+def _machines(rows: DataFrame, pairs: list[tuple[str, str, str]]) -> dict[str, list[tuple]]:
+    """Fits one machine per pair (``family`` or ``lang``, first, second), each in a task of its own.
+
+    The sample bounds the rows of a pair; a family's languages share its part.
+    """
+    if not pairs:
+        return {}
+    parts = [rows.filter(F.col(kind).isin(first, second) & ((F.lit(kind) == "lang") | (F.col("turn") == 0)))
+             .select(F.lit(k).alias("pair"), F.when(F.col(kind) == second, 1.0).otherwise(-1.0).alias("sign"), "profile")
+             for k, (kind, first, second) in enumerate(pairs)]
+
+    def fit(key: tuple, group: pa.Table) -> pa.Table:
+        profile = group["profile"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(group), -1)
+        weights, offset = fit_machine(profile, group["sign"].to_numpy().astype(np.float32))
+        return pa.table({"pair": pa.array([key[0].as_py()], pa.int32()), "weights": pa.array([weights], pa.list_(pa.float32())), "offset": [offset]})
+
+    fitted = reduce(DataFrame.unionAll, parts).groupBy("pair").applyInArrow(fit, "pair int, weights array<float>, offset double").collect()
+    out: dict[str, list[tuple]] = {}
+    for r in fitted:
+        kind, first, second = pairs[r.pair]
+        out.setdefault("" if kind == "family" else family(first), []).append((first, second, np.array(r.weights, np.float32), r.offset))
+    return out
 
 
 def learn_languages(docs: DataFrame, usable: Column, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
@@ -122,16 +153,17 @@ def learn_languages(docs: DataFrame, usable: Column, per_language: int = SAMPLE_
             yield pa.RecordBatch.from_arrays([batch["lang"], list_array(list(profiles(text_bytes(batch["text"]))), pa.float32())], ["lang", "profile"])
 
     names = F.create_map(*[F.lit(x) for lang in sizes for x in (lang, family(lang))])
-    rows = (sample.mapInArrow(describe, "lang string, profile array<float>")
-            .select("lang", names[F.col("lang")].alias("family"), array_to_vector("profile").alias("profile")).persist())
+    sharing = Counter(map(family, sizes))
+    shares = F.create_map(*[F.lit(x) for lang in sizes for x in (lang, sharing[family(lang)])])
+    rows = saved(sample.mapInArrow(describe, "lang string, profile array<float>").select(
+        "lang", names[F.col("lang")].alias("family"), F.pmod(F.xxhash64("profile"), shares[F.col("lang")]).alias("turn"), "profile"), "profiles")
     learned = sorted(r.lang for r in rows.select("lang").distinct().collect())
     members: dict[str, list[str]] = {}
     for lang in learned:
         members.setdefault(family(lang), []).append(lang)
-    families = [_machine(rows, "family", a, b) for a, b in combinations(sorted(members), 2)]
-    languages = {name: [_machine(rows, "lang", a, b) for a, b in combinations(langs, 2)] for name, langs in members.items()}
-    rows.unpersist()
-    return LanguageModel(members, families, languages)
+    pairs = [("family", a, b) for a, b in combinations(sorted(members), 2)]
+    machines = _machines(rows, pairs + [("lang", a, b) for langs in members.values() for a, b in combinations(langs, 2)])
+    return LanguageModel(members, machines.get("", []), {name: machines.get(name, []) for name in members})
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
