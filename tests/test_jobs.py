@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from flatlog.plans import backfill, jobs, staging
 from flatlog.plans.entities import entity_table
 from flatlog.plans.services import services
+from flatlog.sources.tables import publish
 from flatlog.sources.logs import read_table
 from flatlog.sources.tables import write_partitions
 from tests.conftest import data_dir
@@ -139,3 +140,15 @@ def test_backfill_batches_resume(spark, scratch):
     backfill.backfill_batches(spark, "profile", log, scratch, later, later, 4, progress)
     days = {r[0] for r in spark.read.parquet(f"{scratch}/profile/pas_base").select("dt").distinct().collect()}
     assert later in days and len(days) > 1
+
+
+def test_moved_table_shows_only_its_new_folder(spark, scratch):
+    for folder, day in (("a", "2022-01-03"), ("b", "2022-01-04")):
+        rows = spark.sql(f"select 1 as x, date '{day}' as dt")
+        rows.write.partitionBy("dt").parquet(f"{scratch}/{folder}")
+        publish(spark, "moved_tables", "t", f"{scratch}/{folder}", f"{scratch}/moved_tables.db", rows.schema)
+    assert [str(r.dt) for r in spark.table("moved_tables.t").collect()] == ["2022-01-04"]
+
+
+def test_both_hold_jobs_keep_their_base_tables():
+    assert services()["hold"].database != services()["hold_daily"].database

@@ -48,6 +48,6 @@ def test_job_scan_is_pruned_to_requested_days(spark, capsys):
     assert "ReadSchema: struct<body:string,dt:date>" in text
 
 
-def test_route_table_is_broadcast(spark, capsys):
+def test_route_report_needs_no_join(spark, capsys):
     text = plan_text(reports.unrouted_messages(spark, data_dir("sf0.001")), capsys)
-    assert "BroadcastHashJoin" in text or "BroadcastNestedLoopJoin" in text
+    assert "Join" not in text
