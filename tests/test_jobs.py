@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from flatlog.plans import backfill, jobs, staging
 from flatlog.plans.entities import entity_table
 from flatlog.plans.services import services
-from flatlog.sources.tables import publish
 from flatlog.sources.logs import read_table
-from flatlog.sources.tables import write_partitions
+from flatlog.sources.tables import publish, write_partitions
 from tests.conftest import data_dir
 from tests.sqlcheck import spark_multiset
 
