@@ -17,7 +17,7 @@ from flatlog.plans.services import services
 from flatlog.settings import fresh_dir
 from flatlog.sources.gateway import read_envelopes, staged_records
 from flatlog.sources.logs import SERVICE_LOGS, read_table, scan_staged
-from flatlog.sources.tables import read_written, write_partitions
+from flatlog.sources.tables import clear_partition, path_exists, read_written, write_partitions
 
 DATASET_KEYS = ["service", "consumer", "direction"]
 
@@ -28,7 +28,9 @@ def compact_logs(
     """Compact raw gateway records of ``dates`` (default: all) into staged
     datasets ``service=/consumer=/direction=/dt=`` below ``out``.
 
-    Only the requested days are replaced; bodies are copied unchanged.  A
+    Only the requested days are replaced, and all of them: datasets that an
+    earlier run wrote for such a day and that have no records now are emptied.
+    Bodies are copied unchanged.  A
     ``REBALANCE`` on the dataset keys and day lets adaptive execution size the
     files (a day of the hot service is split, small datasets are merged).
     Returns the rows written per dataset and day, read back from ``out``.
@@ -36,6 +38,11 @@ def compact_logs(
     if dates is None:
         dates = sorted(r[0] for r in raw.select("dt").distinct().collect())
     staged = staged_records(raw, dates)
+    keys = [*DATASET_KEYS, "dt"]
+    stale = set()
+    if path_exists(spark, out):
+        stored = spark.read.parquet(out).filter(F.col("dt").isin(dates)).select(*keys).distinct()
+        stale = set(stored.collect()) - set(staged.select(*keys).distinct().collect())
     (
         staged.hint("rebalance", *DATASET_KEYS, "dt")
         .write.mode("overwrite")
@@ -43,6 +50,9 @@ def compact_logs(
         .partitionBy(*DATASET_KEYS, "dt")
         .parquet(out)
     )
+    for *dataset, day in stale:
+        folder = "/".join([out.rstrip("/"), *(f"{k}={v}" for k, v in zip(DATASET_KEYS, dataset))])
+        clear_partition(spark, staged.drop(*DATASET_KEYS), folder, "dt", day)
     written = spark.read.parquet(out).filter(F.col("dt").isin(dates))
     return written.groupBy(*DATASET_KEYS, "dt").agg(F.count(F.lit(1)).alias("row_count"))
 

@@ -151,3 +151,16 @@ def test_moved_table_shows_only_its_new_folder(spark, scratch):
 
 def test_both_hold_jobs_keep_their_base_tables():
     assert services()["hold"].database != services()["hold_daily"].database
+
+
+def test_compaction_replaces_whole_days(spark, scratch):
+    raw = read_table(spark, data_dir("sf0.001"), "gateway_raw")
+    first, second = sorted(r[0] for r in raw.select("dt").distinct().collect())[:2]
+    whole = {tuple(r) for r in staging.compact_logs(spark, raw, f"{scratch}/staged", [first, second]).collect()}
+    gone = raw.filter(F.col("dt") == first).agg(F.min("service")).first()[0]
+    fewer = staging.compact_logs(spark, raw.filter(F.col("service") != gone), f"{scratch}/staged", [first])
+    left = {tuple(r) for r in fewer.collect()}
+    assert left < {r for r in whole if r[3] == first}
+    stored = spark.read.parquet(f"{scratch}/staged")
+    assert {r[0] for r in stored.filter(F.col("dt") == first).select("service").distinct().collect()} == {r[0] for r in left}
+    assert stored.filter(F.col("dt") == second).count() == sum(r[4] for r in whole if r[3] == second)
