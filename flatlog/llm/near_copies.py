@@ -27,6 +27,8 @@ PERCENT = 75
 #: Part keys in each of the two collections, and minhashes in a part key.
 #: A pair at 75 % is missed with probability 3e-4, one at 80 % with 2e-5.
 PARTS, PART_HASHES = 16, 3
+#: Documents and shingles in one of the blocks that are compared with each other.
+BLOCK_ROWS, BLOCK_SHINGLES = 1_000, 1_000_000
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 SKETCH = "doc_id long, n_shingles long, digest binary, parts array<long>"
@@ -86,55 +88,94 @@ def table_keys(distinct: DataFrame) -> DataFrame:
 
 
 def similarities(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """``pairs`` (``a``, ``b``) with the shingles both have (``shared``) and those either has (``total``)."""
+    """The ``pairs`` (``a``, ``b``) that are near copies of each other."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, last, left = WordHashes(), None, None
         for batch in small_batches(batches, "text_b", 2 << 20):
-            shared, total = [], []
+            alike = []
             for a, b in zip(text_bytes(batch["text_a"]), text_bytes(batch["text_b"])):
                 if a != last:
                     last, left = a, shingle_set(a, hashes)
                 right = shingle_set(b, hashes)
                 both = len(np.intersect1d(left, right, assume_unique=True))
-                shared.append(both)
-                total.append(len(left) + len(right) - both)
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(shared, pa.int64()), pa.array(total, pa.int64())], ["a", "b", "shared", "total"])
+                alike.append(100 * both >= PERCENT * (len(left) + len(right) - both))
+            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    return (pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
-            .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long, shared long, total long"))
+    return (pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+            .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+            .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"))
 
 
-def near_copy_links(docs: DataFrame, distinct: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Links that connect all near copies among ``distinct``, and their components.
+def joining_links(ids: np.ndarray, components: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Near copies among documents of different components, as few links as join the same components.
+
+    By size, each set is counted against all larger ones that could be alike.
+    """
+    order = np.argsort([len(s) for s in sets], kind="stable")
+    ids, sets = ids[order], [sets[k] for k in order]
+    groups = np.unique(components[order], return_inverse=True)[1]
+    sizes = np.array([len(s) for s in sets], np.int64)
+    ends = np.cumsum(sizes)
+    words = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    marks, links = np.zeros(words.max() + 1, np.int32), []
+    for k, (size, end) in enumerate(zip(sizes, ends)):
+        last = int(np.searchsorted(sizes, size * 100 // PERCENT, "right"))
+        if last <= k + 1 or (groups[k + 1:last] == groups[k]).all():
+            continue
+        own = words[end - size:end]
+        marks[own] = 1
+        shared = np.add.reduceat(marks[words[end:ends[last - 1]]], ends[k:last - 1] - end)
+        marks[own] = 0
+        for other in k + 1 + np.flatnonzero(100 * shared >= PERCENT * (size + sizes[k + 1:last] - shared)):
+            if groups[other] != groups[k]:
+                links.append((int(ids[k]), int(ids[other])))
+                groups[groups == groups[other]] = groups[k]
+    return links
+
+
+def links_within(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between different components among the ``members`` (``b``) of each head (``a``).
+
+    The members of a head are dealt to blocks of bounded size, and every two
+    blocks meet in a task, which returns only links that join components.
+    """
+    rows = members.join(texts.select(F.col("doc_id").alias("b"), "n_shingles"), "b")
+    blocks = rows.groupBy("a").agg(F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"),
+                                   F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y").select("a", "blocks")
+    met = (rows.join(blocks, "a").withColumn("own", F.pmod(F.xxhash64("b"), "blocks").cast("int"))
+           .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+           .select("a", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "b", "component"))
+
+    def compare(group: pa.Table) -> pa.Table:
+        hashes = WordHashes()
+        links = joining_links(group["b"].to_numpy(), group["component"].to_numpy(), [shingle_set(t, hashes) for t in text_bytes(group["text"])])
+        return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
+
+    # few bytes can mean much counting, so the blocks keep all partitions
+    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (met.join(texts.select(F.col("doc_id").alias("b"), "text"), "b").repartition(partitions, "a", "low", "high")
+            .groupBy("a", "low", "high").applyInArrow(compare, "a long, b long"))
+
+
+def near_copy_components(docs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Components of the near copies among ``distinct``.
 
     Within each table key, all documents are first compared with the one of
-    the smallest id, which ties large groups together.  What is left are pairs
-    of the same key in different components.  Their distances from that common
-    document bound how alike they can be, and only those that may reach the
-    threshold are compared.
+    the smallest id, the key's head, which ties large groups together.  Two
+    documents that share a key also share its head, so what is left are pairs
+    of the same head in different components.
     """
     keys = saved(table_keys(distinct), "keys")
-    heads = saved(keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).filter("n > 1").drop("n"), "heads")
-    members = saved(keys.join(heads, "key").withColumnRenamed("doc_id", "b"), "members")
-    wanted = members.select(F.col("b").alias("doc_id")).distinct()
+    heads = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    members = saved(keys.join(heads, "key").select("a", F.col("doc_id").alias("b")).distinct(), "members")
+    wanted = distinct.select("doc_id", "n_shingles").join(members.select(F.col("b").alias("doc_id")).distinct(), "doc_id")
     texts = saved(docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")
-                  .groupBy("doc_id").agg(F.first("text").alias("text")), "texts")
-    alike = F.expr(f"100 * shared >= {PERCENT} * total")
-    heads_compared = saved(similarities(members.filter("a < b").select("a", "b").distinct(), texts), "compared")
-    links = heads_compared.filter(alike).select("a", "b")
+                  .groupBy("doc_id").agg(F.first("text").alias("text"), F.first("n_shingles").alias("n_shingles")), "texts")
+    links = saved(similarities(members.filter("a < b"), texts), "links")
     groups = connected_components(links)
-
-    away = heads_compared.select("a", "b", (1 - F.col("shared") / F.col("total")).alias("away"))
-    rest = (members.filter("a < b").join(away, ["a", "b"]).join(groups.withColumnRenamed("node", "b"), "b", "left")
-            .select("key", F.col("b").alias("doc_id"), "away", F.coalesce("component", "b").alias("component")))
-    mixed = rest.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y").select("key")
-    rest = saved(rest.join(mixed, "key"), "rest")
-    left, right = rest.toDF("key", "a", "away_a", "x"), rest.toDF("key", "b", "away_b", "y")
-    pairs = left.join(right, "key").filter((F.col("a") < F.col("b")) & (F.col("x") != F.col("y"))
-                                           & (F.abs(F.col("away_a") - F.col("away_b")) <= 1 - PERCENT / 100 + 1e-9))
-    more = saved(similarities(pairs.select("a", "b").distinct(), texts).filter(alike).select("a", "b"), "links")
-    links = links.union(more)
-    return links, groups if more.isEmpty() else connected_components(links)
+    placed = members.join(groups.withColumnRenamed("node", "b"), "b", "left").select("a", "b", F.coalesce("component", "b").alias("component"))
+    more = saved(links_within(placed, texts), "links")
+    return groups if more.isEmpty() else connected_components(links.union(more))
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -150,8 +191,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
     all_ = saved(sketches(docs), "sketches")
     classes = saved(all_.filter("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("doc_id")), "classes")
     # one row per set of shingles, that of its smallest document
-    distinct = all_.join(classes, ["digest", "doc_id"]).select("doc_id", "parts").dropDuplicates(["doc_id"])
-    _, groups = near_copy_links(docs, distinct)
+    distinct = all_.join(classes, ["digest", "doc_id"]).select("doc_id", "n_shingles", "parts").dropDuplicates(["doc_id"])
+    groups = near_copy_components(docs, distinct)
     labels = saved(classes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                    .select("digest", F.coalesce("component", "doc_id").alias("component_id")), "labels")
     return (all_.select("doc_id", "n_shingles", "digest").join(labels, "digest", "left")
