@@ -1,25 +1,22 @@
 """Config-driven masking of raw payloads and headers.
 
 Rules (service, JSON path or ``headers.<name>``, action, characters kept) are
-a small configuration table; its size is checked before it is read on the
-driver.  Header rules become built-in ``transform`` expressions.  Payload
-rules edit JSON documents, which Spark has no built-in expression for, so a
-vectorized pandas UDF applies them document by document inside the tasks;
-numbers keep their exact text and every other value is re-encoded compactly.
+a small configuration table, read on the driver and turned into built-in
+expressions: an object on the way to a masked value is read as a map of
+variants, its named fields are replaced, and it becomes an object again.
+Numbers keep their value, up to 38 digits.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
 import re
-from dataclasses import dataclass
-from decimal import Decimal
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from flatlog.functions.json import is_json_object, parse_json
 
 #: Strength of each action: on one path the strongest applies.
 ACTION_RANK = {"redact": 3, "hash": 2, "mask": 1}
@@ -27,223 +24,161 @@ ACTION_RANK = {"redact": 3, "hash": 2, "mask": 1}
 
 @dataclass(frozen=True)
 class Rule:
-    path: tuple  # tokens: field names and "*" for every array element
     action: str
     keep_last: int
 
+    def stronger(self, other: Rule | None) -> Rule:
+        """The rule that hides more; of two masks that which keeps fewer characters."""
+        return max(self, other or self, key=lambda r: (ACTION_RANK[r.action], -r.keep_last))
 
-def parse_path(text: str) -> tuple:
-    """``$.a.b[*].c`` -> ("a", "b", "*", "c")."""
-    body = text.strip()
-    if body.startswith("$"):
-        body = body[1:]
-    tokens: list[str] = []
-    for part in re.finditer(r"\.([^.\[\]]+)|\[\*\]", body):
-        tokens.append(part.group(1) if part.group(1) is not None else "*")
-    return tuple(tokens)
 
+@dataclass
+class Node:
+    """The rules for one place of a document and, by field name or ``*``, for places below it."""
+    rule: Rule | None = None
+    below: dict[str, Node] = field(default_factory=dict)
 
-def load_rules(rules: DataFrame) -> dict[str, dict]:
-    """Active rules per service (``*`` applies to all), strongest per path.
 
-    Returns ``{service: {"payload": {path: Rule}, "headers": {name: Rule}}}``.
-    """
-    out: dict[str, dict] = {}
-    for r in rules.filter(F.col("active")).collect():
-        action = (r["action"] or "").strip().lower()
-        if action not in ACTION_RANK:
-            raise ValueError(f"unknown masking action {r['action']!r} in rule {r['rule_id']}")
-        target = r["field_path"].strip()
-        keep = int(r["keep_last"]) if r["keep_last"] is not None else 0
-        slot = out.setdefault(r["service"], {"payload": {}, "headers": {}})
-        if target.lower().startswith("headers."):
-            key, kind = target.split(".", 1)[1].lower(), "headers"
-            rule = Rule((key,), action, keep)
-        else:
-            key, kind = parse_path(target), "payload"
-            rule = Rule(key, action, keep)
-        prev = slot[kind].get(key)
-        if prev is None or _stronger(rule, prev):
-            slot[kind][key] = rule
+@dataclass
+class Rules:
+    payload: Node = field(default_factory=Node)
+    headers: dict[str, Rule] = field(default_factory=dict)
+
+
+def parse_path(text: str) -> tuple[str, ...]:
+    """``$.a.b[*].c`` -> ("a", "b", "*", "c")."""
+    return tuple(name or "*" for name in re.findall(r"\.([^.\[\]]+)|\[\*\]", text.strip().removeprefix("$")))
+
+
+def load_rules(rules: DataFrame) -> dict[str, Rules]:
+    """Active rules by service, those of ``*`` included; ``*`` itself serves all other services."""
+    active = rules.filter("active").collect()
+    out: dict[str, Rules] = {}
+    for service in {"*", *(r["service"] for r in active)}:
+        found = out[service] = Rules()
+        for r in active:
+            if r["service"] not in ("*", service):
+                continue
+            action, target = (r["action"] or "").strip().lower(), r["field_path"].strip()
+            if action not in ACTION_RANK:
+                raise ValueError(f"unknown masking action {r['action']!r} in rule {r['rule_id']}")
+            rule = Rule(action, max(r["keep_last"] or 0, 0))
+            if target.lower().startswith("headers."):
+                name = target.split(".", 1)[1].lower()
+                found.headers[name] = rule.stronger(found.headers.get(name))
+            else:
+                node = found.payload
+                for name in parse_path(target):
+                    node = node.below.setdefault(name, Node())
+                node.rule = rule.stronger(node.rule)
     return out
 
 
-def _stronger(a: Rule, b: Rule) -> bool:
-    if ACTION_RANK[a.action] != ACTION_RANK[b.action]:
-        return ACTION_RANK[a.action] > ACTION_RANK[b.action]
-    return a.keep_last < b.keep_last
-
-
-def rules_for(config: dict[str, dict], service: str) -> dict[str, dict]:
-    merged = {"payload": {}, "headers": {}}
-    for svc in ("*", service):
-        for kind in ("payload", "headers"):
-            for key, rule in config.get(svc, {}).get(kind, {}).items():
-                prev = merged[kind].get(key)
-                if prev is None or _stronger(rule, prev):
-                    merged[kind][key] = rule
-    return merged
-
-
-def compact_json(value) -> str:
-    """Compact JSON text that keeps decimal numbers exactly as parsed."""
-    if value is None:
-        return "null"
-    if value is True:
-        return "true"
-    if value is False:
-        return "false"
-    if isinstance(value, Decimal):
-        return str(value)
-    if isinstance(value, int):
-        return str(value)
-    if isinstance(value, str):
-        return json.dumps(value, ensure_ascii=False)
-    if isinstance(value, list):
-        return "[" + ",".join(compact_json(v) for v in value) + "]"
-    if isinstance(value, dict):
-        return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + compact_json(v) for k, v in value.items()) + "}"
-    raise TypeError(type(value))
-
-
-def _text(value) -> str:
-    return value if isinstance(value, str) else compact_json(value)
-
-
-def apply_action(value, rule: Rule):
+def _hidden(text: Column, rule: Rule) -> Column:
+    """``text`` after a rule; null stays null."""
     if rule.action == "redact":
-        return None
-    if value is None:
-        return None
-    text = _text(value)
+        return F.lit(None).cast("string")
     if rule.action == "hash":
-        return hashlib.sha256(text.encode("utf-8")).hexdigest()
-    keep = max(rule.keep_last, 0)
-    hidden = max(len(text) - keep, 0)
-    return "*" * hidden + text[hidden:]
+        return F.sha2(text, 256)
+    covered = F.greatest(F.length(text) - rule.keep_last, F.lit(0))
+    return F.concat(F.repeat(F.lit("*"), covered), F.substring(text, covered + 1, F.length(text)))
+
+
+def _text(value: Column) -> Column:
+    """A string's characters, the compact JSON of any other value, null for a JSON null."""
+    json = F.to_json(value)
+    return F.when(json.startswith('"'), F.try_variant_get(value, "$", "string")).when(json != "null", json)
+
+
+def _masked(value: Column, node: Node) -> Column:
+    """A variant with the rules of ``node`` applied, those of inner places first."""
+    names = {name: child for name, child in node.below.items() if name != "*"}
+    if names:
+        def replaced(key: Column, inner: Column) -> Column:
+            out = inner
+            for name, child in names.items():
+                out = F.when(key == name, _masked(inner, child)).otherwise(out)
+            return out
+
+        fields = F.try_variant_get(value, "$", "map<string,variant>")
+        value = F.when(fields.isNotNull(), F.to_variant_object(F.transform_values(fields, replaced))).otherwise(value)
+    if "*" in node.below:
+        items = F.try_variant_get(value, "$", "array<variant>")
+        value = F.when(items.isNotNull(), F.to_variant_object(F.transform(items, lambda x: _masked(x, node.below["*"])))).otherwise(value)
+    if node.rule:
+        value = F.coalesce(_hidden(_text(value), node.rule).cast("variant"), F.parse_json(F.lit("null")))
+    return value
+
+
+def _by_service(config: dict[str, Rules], service: Column, of: Callable[[Rules], Column]) -> Column:
+    """The expression of each row's service."""
+    out = of(config["*"])
+    for name in sorted(set(config) - {"*"}):
+        out = F.when(service == name, of(config[name])).otherwise(out)
+    return out
+
+
+def mask_payloads(config: dict[str, Rules], service: str = "service", payload: str = "payload") -> Column:
+    """Masked payloads as compact JSON.
+
+    Null where a payload is no JSON object or repeats a key: such a text has
+    no single value to mask.
+    """
+    document = F.transform(F.array(parse_json(payload)), lambda v: F.when(
+        is_json_object(v), F.to_json(_by_service(config, F.col(service), lambda rules: _masked(v, rules.payload)))))
+    return document[0]
 
 
-def _walk(node, path: tuple, rule: Rule) -> None:
+def mask_headers(config: dict[str, Rules], service: str = "service", headers: str = "headers") -> Column:
+    """Headers with values masked by name, upper or lower case."""
+    def masked(rules: Rules) -> Column:
+        def one(header: Column) -> Column:
+            value = header["value"]
+            for name, rule in rules.headers.items():
+                value = F.when(F.lower(header["name"]) == name, _hidden(header["value"], rule)).otherwise(value)
+            return F.struct(header["name"].alias("name"), value.alias("value"))
+
+        return F.transform(headers, one)
+
+    return _by_service(config, F.col(service), masked)
+
+
+def _texts_at(value: Column, path: tuple[str, ...]) -> Column:
+    """The texts of all values on a path, in order; null for one that is absent."""
     if not path:
-        return
-    head, rest = path[0], path[1:]
-    if head == "*":
-        if isinstance(node, list):
-            for i, item in enumerate(node):
-                if rest:
-                    _walk(item, rest, rule)
-                else:
-                    node[i] = apply_action(item, rule)
-        return
-    if isinstance(node, dict) and head in node:
-        if rest:
-            _walk(node[head], rest, rule)
-        else:
-            node[head] = apply_action(node[head], rule)
-
-
-def mask_document(text: str | None, payload_rules: dict) -> str | None:
-    """Masked compact JSON of a payload; null unless it is a JSON object."""
-    if text is None:
-        return None
-    try:
-        doc = json.loads(text, parse_float=Decimal)
-    except ValueError:
-        return None
-    if not isinstance(doc, dict):
-        return None
-    for path, rule in payload_rules.items():
-        _walk(doc, path, rule)
-    return compact_json(doc)
-
-
-def mask_payloads(df: DataFrame, config: dict[str, dict], service_col: str = "service", payload_col: str = "payload") -> Column:
-    """Column of masked payloads, rules chosen by each row's service."""
-    by_service = {svc: rules_for(config, svc)["payload"] for svc in set(config) - {"*"}}
-    default = rules_for(config, "")["payload"]
-
-    @F.pandas_udf(T.StringType())
-    def _mask(service: pd.Series, payload: pd.Series) -> pd.Series:
-        return pd.Series(
-            [mask_document(p, by_service.get(s, default)) for s, p in zip(service, payload)], dtype=object
-        )
-
-    return _mask(F.col(service_col), F.col(payload_col))
-
-
-def _header_value(value: Column, rule: Rule) -> Column:
+        return F.array(_text(value))
+    if path[0] == "*":
+        found = F.transform(F.try_variant_get(value, "$", "array<variant>"), lambda x: _texts_at(x, path[1:]))
+        return F.flatten(F.filter(found, lambda x: x.isNotNull()))
+    return _texts_at(F.try_variant_get(value, "$", "map<string,variant>")[path[0]], path[1:])
+
+
+def _kept_raw(before: Column, after: Column, rule: Rule) -> Column:
+    """Whether a value that the rule hides is still there."""
     if rule.action == "redact":
-        return F.lit(None).cast("string")
-    if rule.action == "hash":
-        return F.sha2(value, 256)
-    keep = F.lit(max(rule.keep_last, 0))
-    hidden = F.greatest(F.length(value) - keep, F.lit(0))
-    return F.concat(F.repeat(F.lit("*"), hidden), F.substring(value, hidden + 1, 1 << 30))
-
-
-def mask_headers(config: dict[str, dict], service_col: str = "service", headers_col: str = "headers") -> Column:
-    """Headers with values masked by name (case-insensitive), per service."""
-    services = sorted(set(config) - {"*"})
-
-    def per_header(h: Column) -> Column:
-        value = h.getField("value")
-        name = F.lower(h.getField("name"))
-        out = value
-        for svc in services + ["*"]:
-            for key, rule in rules_for(config, svc if svc != "*" else "")["headers"].items():
-                applies = (name == F.lit(key)) & (
-                    F.col(service_col) == F.lit(svc) if svc != "*" else ~F.col(service_col).isin(services)
-                )
-                out = F.when(applies, _header_value(value, rule)).otherwise(out)
-        return F.struct(h.getField("name").alias("name"), out.alias("value"))
-
-    return F.transform(F.col(headers_col), per_header)
-
-
-def unmasked_paths(raw: str | None, masked: str | None, payload_rules: dict) -> int:
-    """How many masked payload paths still hold a non-null raw value."""
-    if raw is None or masked is None:
-        return 0
-    try:
-        before, after = json.loads(raw, parse_float=Decimal), json.loads(masked, parse_float=Decimal)
-    except ValueError:
-        return 0
-    bad = 0
-    for path, rule in payload_rules.items():
-        for old, new in zip(_values(before, path), _values(after, path)):
-            if old is None:
-                continue
-            if rule.action == "redact" and new is not None:
-                bad += 1
-            elif rule.action == "hash" and new == old:
-                bad += 1
-            elif rule.action == "mask" and new == old and len(_text(old)) > rule.keep_last:
-                bad += 1
-    return bad
+        return after.isNotNull()
+    same = F.coalesce(before == after, F.lit(False))
+    return same if rule.action == "hash" else same & (F.length(before) > rule.keep_last) & ~before.startswith("*")
 
 
-def _values(node, path: tuple):
-    if not path:
-        yield node
-        return
-    head, rest = path[0], path[1:]
-    if head == "*":
-        if isinstance(node, list):
-            for item in node:
-                yield from _values(item, rest)
-    elif isinstance(node, dict) and head in node:
-        yield from _values(node[head], rest)
-
-
-def count_unmasked(config: dict[str, dict]) -> object:
-    """Pandas UDF counting masked paths that kept their raw value."""
-    by_service = {svc: rules_for(config, svc)["payload"] for svc in set(config) - {"*"}}
-    default = rules_for(config, "")["payload"]
-
-    @F.pandas_udf(T.IntegerType())
-    def _count(service: pd.Series, raw: pd.Series, masked: pd.Series) -> pd.Series:
-        return pd.Series(
-            [unmasked_paths(r, m, by_service.get(s, default)) for s, r, m in zip(service, raw, masked)], dtype="int32"
-        )
-
-    return _count
+def _paths(node: Node, path: tuple[str, ...] = ()) -> list[tuple[tuple[str, ...], Rule]]:
+    """Masked paths that lie in no other masked value."""
+    return [(path, node.rule)] if node.rule else [x for name, child in node.below.items() for x in _paths(child, (*path, name))]
+
+
+def keeps_raw_values(config: dict[str, Rules], service: str, payload: str, masked_payload: str, headers: str, masked_headers: str) -> Column:
+    """Whether any masked path or header of a row still has its raw value."""
+    def leak(before: Column, after: Column, test: Callable[[Column, Column], Column]) -> Column:
+        pairs = F.zip_with(before, after, test)
+        return F.coalesce(F.exists(pairs, lambda found: found), F.lit(False))
+
+    def leaks(rules: Rules, before: Column, after: Column) -> Column:
+        found = F.lit(False)
+        for path, rule in _paths(rules.payload):
+            found |= leak(_texts_at(before, path), _texts_at(after, path), lambda x, y: _kept_raw(x, y, rule))
+        for name, rule in rules.headers.items():
+            found |= leak(F.col(headers), F.col(masked_headers), lambda x, y: (F.lower(x["name"]) == name) & _kept_raw(x["value"], y["value"], rule))
+        return found
+
+    both = F.array(F.struct(parse_json(payload).alias("before"), parse_json(masked_payload).alias("after")))
+    return F.transform(both, lambda d: _by_service(config, F.col(service), lambda rules: leaks(rules, d["before"], d["after"])))[0]

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatlog.operators.masking import count_unmasked, load_rules, mask_headers, mask_payloads
+from flatlog.operators.masking import keeps_raw_values, load_rules, mask_headers, mask_payloads
 from flatlog.operators.normalize import ENVELOPE, derive_table, needed_schema, parse_messages
 from flatlog.operators.routing import route_filter
 from flatlog.plans import entities, jobs
@@ -68,34 +68,29 @@ def gateway_envelopes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mask_records(raw: DataFrame, rules: DataFrame) -> DataFrame:
-    """Raw records with payloads and headers masked by the active rules, and a
-    count of masked paths that kept their raw value (``unmasked``)."""
+    """Raw records with payloads and headers masked by the active rules.
+
+    A record whose masked paths or headers kept a raw value fails the run.
+    """
     config = load_rules(rules)
-    masked = raw.select(
-        "record_id", "service", "dt", "payload",
-        mask_payloads(raw, config).alias("masked_payload"),
-        mask_headers(config).alias("headers"),
-    )
-    check = count_unmasked(config)
-    return masked.select(
-        "record_id", "service", "dt", F.col("masked_payload").alias("payload"), "headers",
-        check(F.col("service"), F.col("payload"), F.col("masked_payload")).alias("unmasked"),
-    )
+    masked = raw.select("record_id", "service", "dt", "payload", "headers",
+                        mask_payloads(config).alias("masked_payload"), mask_headers(config).alias("masked_headers"))
+    leak = keeps_raw_values(config, "service", "payload", "masked_payload", "headers", "masked_headers")
+    checked = F.when(leak, F.raise_error(F.lit("masking left a raw value in place"))).otherwise(F.col("masked_payload"))
+    return masked.select("record_id", "service", "dt", checked.alias("payload"), F.col("masked_headers").alias("headers"))
 
 
 def mask_gateway(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Mask every raw record, write the result by day to ``out`` (the raw input
-    is only read) and fail if any masked path kept its raw value."""
+    """Mask every raw record and write the result by day to ``out``.
+
+    The raw input is only read.  Each record is checked as it is written, so a
+    run that would leave a raw value in place fails before it publishes a day.
+    """
     raw = read_table(spark, root, "gateway_raw")
     masked = mask_records(raw, read_table(spark, root, "mask_rules"))
     path = out or fresh_dir(spark, "masked")
-    days = sorted(r[0] for r in raw.select("dt").distinct().collect())
-    write_partitions(masked, path, days)
-    stored = read_written(spark, path, masked.schema)
-    leaks = stored.filter(F.col("unmasked") > 0).limit(1).count()
-    if leaks:
-        raise RuntimeError("masking left raw values in place")
-    return stored.select("record_id", "service", "dt", "payload", "headers")
+    write_partitions(masked, path, sorted(r[0] for r in raw.select("dt").distinct().collect()))
+    return read_written(spark, path, masked.schema)
 
 
 def scan_day(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 import re
 from collections import Counter
@@ -274,28 +275,68 @@ def test_approximate_reports_are_within_bounds(spark, folder):
             assert lo - 0.01 * len(s) - 1 <= target <= hi + 0.01 * len(s) + 1
 
 
-def test_masking(spark, scratch):
-    root = data_dir("sf0.01")
-    out = staging.mask_gateway(spark, root, f"{scratch}/masked")
-    raw = {r["record_id"]: r for r in pq.read_table(table_path(root, "gateway_raw")).to_pylist()}
-    checked = 0
-    for r in out.collect():
-        src = raw[r["record_id"]]
-        doc = brute.parse_object(src["payload"])
-        if r["payload"] is None:
-            continue
-        masked = json.loads(r["payload"])
-        if r["service"] in ("investor-profile", "harvest-calculator", "rebalance-calculator", "rebalance-hold"):
-            assert masked.get("taxId") is None
-            routing = (masked.get("bankAccount") or {}) if isinstance(masked.get("bankAccount"), dict) else {}
-            assert routing.get("routingNumber") is None
-            if doc and isinstance(doc.get("phone"), str) and r["service"] == "investor-profile":
-                assert masked["phone"].endswith(doc["phone"][-4:]) and masked["phone"].startswith("*")
-            checked += 1
-        for h in r["headers"] or []:
-            if h["name"].lower() == "authorization":
-                assert h["value"] is None
-    assert checked > 0
+def masked_by_hand(value, path: str, action: str, keep: int):
+    """``value`` with one rule applied, for documents whose masked values are strings or objects."""
+    head, _, rest = path.partition(".")
+    if head.endswith("[*]"):
+        if isinstance(value, dict) and isinstance(value.get(head[:-3]), list):
+            value[head[:-3]] = [masked_by_hand(x, rest, action, keep) for x in value[head[:-3]]]
+    elif isinstance(value, dict) and value.get(head) is not None:
+        old = value[head]
+        if rest:
+            value[head] = masked_by_hand(old, rest, action, keep)
+        elif action == "redact":
+            value[head] = None
+        else:
+            text = old if isinstance(old, str) else json.dumps(old, separators=(",", ":"))
+            shown = text[max(len(text) - keep, 0):] if keep else ""
+            value[head] = hashlib.sha256(text.encode()).hexdigest() if action == "hash" else "*" * (len(text) - len(shown)) + shown
+    return value
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_masking(spark, scratch, folder):
+    root = data_dir(folder)
+    rules = [r for r in pq.read_table(table_path(root, "mask_rules")).to_pylist() if r["active"]]
+    strength = ["mask", "hash", "redact"]
+    want = []
+    for r in pq.read_table(table_path(root, "gateway_raw")).to_pylist():
+        doc, headers, own = brute.parse_object(r["payload"]), r["headers"], {}
+        for rule in rules:
+            action, path = rule["action"].lower(), rule["field_path"]
+            if rule["service"] in ("*", r["service"]) and strength.index(action) >= strength.index(own.get(path, ("mask", 0))[0]):
+                own[path] = (action, rule["keep_last"] or 0)
+        for path, (action, keep) in own.items():
+            if path.startswith("headers."):
+                headers = headers and [h | {"value": None} if h["name"].lower() == path[8:] else h for h in headers]
+            elif doc is not None:
+                doc = masked_by_hand(doc, path[2:], action, keep)
+        want.append((r["record_id"], r["service"], r["dt"], plain(doc), repr(headers)))
+    got = [(r["record_id"], r["service"], r["dt"], plain(r["payload"] and json.loads(r["payload"])), repr(r["headers"] and [h.asDict() for h in r["headers"]]))
+           for r in staging.mask_gateway(spark, root, f"{scratch}/masked").collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def plain(document) -> str:
+    """Text that is equal for equal JSON values: 2 and 2.0 are the same number."""
+    return json.dumps(json.loads(json.dumps(document, default=float), parse_int=float), sort_keys=True)
+
+
+def test_masking_of_odd_payloads(spark):
+    """Made-up payloads: text that is no JSON, a lone surrogate, arrays in the way, a rule inside another's value."""
+    rules = spark.createDataFrame([(1, "*", "$.a[*].b", "HASH", None, True), (2, "s", "$.c", "mask", 2, True), (3, "*", "$.c", "mask", None, False),
+                                   (4, "*", "$.d.e", "mask", 1, True), (5, "s", "$.d", "redact", None, True)],
+                                  "rule_id long, service string, field_path string, action string, keep_last int, active boolean")
+    rows = {'{"b":NaN}': None, '{"a":1} x': None, "[1]": None, "": None, None: None, '{"a":[{"b":"\\ud800"},3,{"b":null}]}': ...,
+            '{"c":12345,"d":{"e":"xyz"}}': {"c": "***45", "d": None}, '{"a":{"b":"x"},"c":"1"}': {"a": {"b": "x"}, "c": "1"}}
+    raw = spark.createDataFrame([(k, "s", dt.date(2022, 1, 1), p, None) for k, p in enumerate(rows)],
+                                "record_id long, service string, dt date, payload string, headers array<struct<name:string,value:string>>")
+    for r, want in zip(sorted(staging.mask_records(raw, rules).collect()), rows.values()):
+        found = r["payload"] and json.loads(r["payload"])
+        if want is ...:
+            assert len(found["a"][0]["b"]) == 64 and found["a"][1:] == [3, {"b": None}]
+        else:
+            assert found == want
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
