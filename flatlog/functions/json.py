@@ -97,6 +97,21 @@ def finish(wire: Column, dtype: T.DataType) -> Column:
     raise TypeError(f"unsupported body type {dtype.simpleString()}")
 
 
+#: Reader options under which only standard JSON is read.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_well_formed(text: Column) -> Column:
+    """Whether a text is one JSON value; repeated keys are allowed.
+
+    As in ``parse_json``, the text's length follows it in an array, to find
+    text after the value.
+    """
+    size = F.length(text).cast("string")
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(","), size, F.lit("]")), "array<string>", STRICT_JSON)
+    return F.coalesce((F.size(items) == 2) & (F.get(items, F.lit(1)) == size), F.lit(False))
+
+
 def body_failure(body: Column | str) -> Column:
     """Why a body cannot be read as a JSON object, or null when it can.
 
@@ -106,8 +121,7 @@ def body_failure(body: Column | str) -> Column:
     """
     text = _col(body)
     variant = parse_json(text)
-    # get_json_object tolerates repeated keys, so it tells them from bad syntax.
-    well_formed = F.get_json_object(text, "$").isNotNull()
+    well_formed = is_well_formed(text)
     return (
         F.when(text.isNull(), F.lit("null"))
         .when(text.rlike(r"^\s*$"), F.lit("empty"))

@@ -15,6 +15,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -128,8 +129,13 @@ def days_to_rerun(ledger: DataFrame, logs: DataFrame, start: date, end: date) ->
     )
 
 
-#: Job that processes each logged service's days on restart.
-RESTART_JOBS = {"profile": "profile", "harvest": "harvest", "rebalance": "rebalance", "hold": "hold"}
+ATTEMPTS = ("service STRING, consumer STRING, direction STRING, dt DATE, attempt INT, status STRING, "
+            "started_at TIMESTAMP, ended_at TIMESTAMP")
+
+
+def restart_job(service: str, direction: str) -> str:
+    """The job whose tables read a logged service's messages of a direction."""
+    return "hold_daily" if (service, direction) == ("hold", "request") else service
 
 
 def restart_backfill(
@@ -142,41 +148,38 @@ def restart_backfill(
 ) -> DataFrame:
     """Re-run the failed or never-attempted days recorded in ``run_ledger``.
 
-    Days with input are processed by their service's job (one run per
-    service for all its selected days) and a new attempt is appended per
-    re-run day to ``ledger_out``.  Returns the re-run days.
+    Each dataset (service, consumer, direction) runs on its own, for all its
+    selected days with input, and writes the base table and the tables of its
+    direction only; those of datasets that succeeded stay as they are.  A new
+    attempt per re-run day is appended to ``ledger_out``, whose earlier
+    attempts count together with those of ``run_ledger``.  Returns the
+    selected days.
     """
     out = out_root or fresh_dir(spark, "restart")
     ledger_out = ledger_out or f"{out.rstrip('/')}/_run_ledger"
-    ledger = read_table(spark, root, "run_ledger")
-    todo = days_to_rerun(ledger, read_logs(spark, root), start, end)
+    ledger = read_table(spark, root, "run_ledger").select("service", "consumer", "direction", "dt", "attempt", "status", "started_at")
+    if path_exists(spark, ledger_out):
+        ledger = ledger.unionByName(spark.read.schema(ATTEMPTS).parquet(ledger_out).drop("ended_at"))
     # The plan is a list of dataset days (bounded by datasets x calendar days).
+    todo = days_to_rerun(ledger, read_logs(spark, root), start, end)
     plan = todo.collect()
-    for svc_name, job in RESTART_JOBS.items():
-        days = sorted({r.dt for r in plan if r.service == svc_name and r.has_input})
-        valid = [d for d in days if services()[job].valid_from <= d <= services()[job].valid_to]
-        if not valid:
+    for dataset in sorted({(r.service, r.consumer, r.direction) for r in plan if r.has_input}):
+        name, consumer, direction = dataset
+        service = services()[restart_job(name, direction)]
+        last = {r.dt: r.last_attempt for r in plan if (r.service, r.consumer, r.direction) == dataset and r.has_input
+                and service.valid_from <= r.dt <= service.valid_to}
+        if not last:
             continue
-        started = datetime.now(timezone.utc)
-        status = "SUCCEEDED"
+        tables = {t.name for ep in service.endpoints if ep.route.direction == direction for t in ep.tables}
+        started, status = datetime.now(timezone.utc), "FAILED"
         try:
-            run_service_job(spark, services()[job], read_table(spark, root, SERVICE_LOGS[svc_name]), out, valid)
-        except Exception:
-            status = "FAILED"
-            raise
+            run_service_job(spark, replace(service, consumers=(consumer,)), read_table(spark, root, SERVICE_LOGS[name]), out, sorted(last), tables | {"base"})
+            status = "SUCCEEDED"
         finally:
             ended = datetime.now(timezone.utc)
-            attempts = [
-                (r.service, r.consumer, r.direction, r.dt, int(r.last_attempt) + 1, status, started, ended)
-                for r in plan
-                if r.service == svc_name and r.has_input and r.dt in set(valid)
-            ]
-            spark.createDataFrame(
-                attempts,
-                "service STRING, consumer STRING, direction STRING, dt DATE, attempt INT, status STRING, "
-                "started_at TIMESTAMP, ended_at TIMESTAMP",
-            ).write.mode("append").parquet(ledger_out)
-    return todo.select("service", "consumer", "direction", "dt", "has_input")
+            attempts = [(*dataset, day, int(n) + 1, status, started, ended) for day, n in last.items()]
+            spark.createDataFrame(attempts, ATTEMPTS).write.mode("append").parquet(ledger_out)
+    return spark.createDataFrame([tuple(r)[:5] for r in plan], "service STRING, consumer STRING, direction STRING, dt DATE, has_input BOOLEAN")
 
 
 #: The profile backfill range and batch size of the registered runs.

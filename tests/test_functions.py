@@ -67,12 +67,14 @@ def test_bad_bodies_give_no_struct(spark):
 
 
 def test_failure_kinds(spark):
-    bodies = [None, "  ", '{"a":', "[1]", '{"a":{"b":1,"b":2}}', '{"a":1}', "null"]
+    # Made-up bodies; the last ones are no standard JSON or have text after the value.
+    wrong = ["{'a':1}", '{"a":"\t"}', '{"a":1,"a":NaN}', '{"a":1,"a":2} x', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1}],[{"b":2}']
+    bodies = [None, "  ", '{"a":', "[1]", '{"a":{"b":1,"b":2}}', '{"a":1}', "null", *wrong]
     df = spark.createDataFrame([(b,) for b in bodies], "body STRING")
     got = [(r[0], r[1]) for r in df.select(body_failure("body"), parse_failed("body")).collect()]
     assert got == [
         ("null", False), ("empty", True), ("invalid", True), ("not_object", True),
-        ("duplicate_key", True), (None, False), ("not_object", True),
+        ("duplicate_key", True), (None, False), ("not_object", True), *[("invalid", True)] * len(wrong),
     ]
 
 

@@ -164,3 +164,11 @@ def test_compaction_replaces_whole_days(spark, scratch):
     stored = spark.read.parquet(f"{scratch}/staged")
     assert {r[0] for r in stored.filter(F.col("dt") == first).select("service").distinct().collect()} == {r[0] for r in left}
     assert stored.filter(F.col("dt") == second).count() == sum(r[4] for r in whole if r[3] == second)
+
+
+def test_second_restart_repeats_no_finished_day(spark, sf001, scratch):
+    days = (dt.date(2022, 2, 14), dt.date(2022, 2, 16))
+    first = {tuple(r) for r in backfill.restart_backfill(spark, sf001, *days, out_root=scratch).collect()}
+    again = {tuple(r) for r in backfill.restart_backfill(spark, sf001, *days, out_root=scratch).collect()}
+    assert any(r[4] for r in first)
+    assert again == {r for r in first if not r[4]}
