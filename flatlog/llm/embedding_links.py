@@ -2,10 +2,12 @@
 
 A first graph links each vector with the closest of those that lie near it
 along random directions.  NN-descent then compares every vector with the
-neighbours of its neighbours and keeps the closest.  Vectors whose whole list
-passes the threshold are saturated: their lists grow to everything in their
-dense region, compared block by block.  A sample is compared with all vectors
-to audit the recall, and the search goes on while that is too low.
+neighbours of its neighbours and keeps the closest.  Links that tie what was
+compared together stay too, however many closer neighbours a vector has.
+Vectors whose whole list passes the threshold are saturated: their lists grow
+to everything in their dense region, compared block by block.  A sample is
+compared with all vectors to audit the recall, and the search goes on while
+that is too low or groups still merge.
 """
 
 from __future__ import annotations
@@ -28,7 +30,8 @@ NEIGHBOURS, BLOCK, ORDERS = 8, 256, 6
 #: Vectors of the audit, the share of their links that must have been found, and searches at most.
 AUDIT, RECALL, SEARCHES = 512, 0.995, 4
 
-EDGES = "a long, b long, cosine double"
+#: ``joins`` marks links that keep together what belongs together, whatever their place in a vector's list.
+EDGES = "a long, b long, cosine double, joins boolean"
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -50,6 +53,21 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
             .withColumn("length", length).select("label", "id", "n", F.transform("exact", lambda x: x / F.col("length")).alias("vector")))
 
 
+def spanning_links(linked: np.ndarray) -> tuple[list[int], list[int]]:
+    """As few links as connect all that the square matrix ``linked`` connects."""
+    left, a, b = linked.any(axis=1), [], []
+    for start in np.flatnonzero(left).tolist():
+        reached = [start] if left[start] else []
+        left[start] = False
+        for k in reached:
+            new = np.flatnonzero(linked[k] & left).tolist()
+            left[new] = False
+            reached += new
+            a += [k] * len(new)
+            b += new
+    return a, b
+
+
 def _orders(units: DataFrame, seed: int) -> DataFrame:
     """Edges from comparing vectors that are next to each other in one random order.
 
@@ -74,7 +92,9 @@ def _orders(units: DataFrame, seed: int) -> DataFrame:
                 best = np.argsort(-near, axis=1)[:, :NEIGHBOURS]
                 a, k = np.repeat(np.arange(len(near)), best.shape[1]), best.ravel()
                 keep = near[a, k] > -2
-                yield pa.RecordBatch.from_arrays([pa.array(ids[part][a[keep]]), pa.array(ids[part][k[keep]]), pa.array(near[a, k][keep])], ["a", "b", "cosine"])
+                x, y = spanning_links(near >= THRESHOLD)
+                a, k, joins = np.append(a[keep], x).astype(int), np.append(k[keep], y).astype(int), np.repeat([False, True], [keep.sum(), len(x)])
+                yield pa.RecordBatch.from_arrays([pa.array(ids[part][a]), pa.array(ids[part][k]), pa.array(near[a, k]), pa.array(joins)], ["a", "b", "cosine", "joins"])
 
     placed = units.select("label", "id", "vector").mapInArrow(place, "label long, id long, vector array<double>, code long")
     spread = placed.repartitionByRange("label", "code", "id").sortWithinPartitions("label", "code", "id")
@@ -82,25 +102,30 @@ def _orders(units: DataFrame, seed: int) -> DataFrame:
 
 
 def _closest(edges: DataFrame) -> DataFrame:
-    """The best ``NEIGHBOURS`` edges of each vector."""
+    """The best ``NEIGHBOURS`` edges of each vector, which are ``listed``, and all that join."""
     order = Window.partitionBy("a").orderBy(F.desc("cosine"), "b")
-    return (edges.groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
-            .withColumn("place", F.row_number().over(order)).filter(F.col("place") <= NEIGHBOURS).drop("place"))
+    return (edges.groupBy("a", "b").agg(F.max("cosine").alias("cosine"), F.max("joins").alias("joins"))
+            .withColumn("listed", F.row_number().over(order) <= NEIGHBOURS).filter("listed or joins"))
 
 
 def descend(graph: DataFrame, units: DataFrame) -> DataFrame:
-    """``graph`` after each vector was compared with the neighbours of its neighbours."""
+    """``graph`` after each vector was compared with the neighbours of its neighbours.
+
+    A link found over two other links joins nothing new; any other one may.
+    """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, others = _matrix(batch["vector"]), _matrix(batch["other"])
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(np.einsum("ij,ij->i", rows, others))], ["a", "b", "cosine"])
+            cosine = np.einsum("ij,ij->i", rows, others)
+            joins = (cosine >= THRESHOLD) & ~batch["tied"].to_numpy(zero_copy_only=False)
+            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(cosine), pa.array(joins)], ["a", "b", "cosine", "joins"])
 
-    step = graph.select("a", "b")
-    further = (step.join(step.toDF("b", "c"), "b").filter("a != c").select("a", F.col("c").alias("b")).distinct()
-               .join(step, ["a", "b"], "left_anti"))
+    step = graph.filter("listed").select("a", "b", (F.col("cosine") >= THRESHOLD).alias("near"))
+    further = (step.join(step.toDF("b", "c", "next"), "b").filter("a != c").groupBy("a", F.col("c").alias("b"))
+               .agg(F.max(F.col("near") & F.col("next")).alias("tied")).join(step, ["a", "b"], "left_anti"))
     vectors = units.select(F.col("id").alias("a"), "vector")
-    pairs = further.join(vectors, "a").join(vectors.toDF("b", "other"), "b").select("a", "b", "vector", "other")
-    return _closest(graph.union(pairs.mapInArrow(compare, EDGES)))
+    pairs = further.join(vectors, "a").join(vectors.toDF("b", "other"), "b").select("a", "b", "tied", "vector", "other")
+    return _closest(graph.drop("listed").union(pairs.mapInArrow(compare, EDGES)))
 
 
 def _dense_counts(dense: DataFrame) -> DataFrame:
@@ -173,15 +198,16 @@ def link_embeddings(vectors: DataFrame) -> DataFrame:
     """
     vectors = vectors.select(F.col("vec_id").cast("long"), "embedding", F.col("label").cast("long"))
     units = saved(unit_vectors(vectors), "units")
-    graph = None
+    graph = joined = None
     for search in range(SEARCHES):
         for k in range(ORDERS):
             edges = _orders(units, search * ORDERS + k)
-            graph = edges if graph is None else graph.union(edges)
+            graph = edges if graph is None else graph.select(edges.columns).union(edges)
         graph = saved(_closest(graph), "graph")
         graph = saved(descend(graph, units), "graph")
         counts, groups = count_links(units, graph)
-        if recall(units, counts) >= RECALL:
+        before, joined = joined, groups.filter("node != component").count()  # one more for each merger
+        if joined in (0, before) and recall(units, counts) >= RECALL:
             break
     exact = F.col("embedding").cast("array<double>")
     found = (vectors.select("vec_id", "label", exact.alias("exact")).join(
