@@ -1,8 +1,9 @@
 """Removal of passages that documents repeat, word for word.
 
-Every run of consecutive sentences that reaches a minimum of words is hashed.
-Where a run occurs more than once in the collection, its first occurrence
-stays, and the sentences of all others are removed.
+The shortest runs of consecutive sentences that reach a minimum of words are
+hashed, from each sentence on and up to each sentence, so they cover every
+passage to its end.  Where a run occurs more than once in the collection, its
+first occurrence stays, and the sentences of all others are removed.
 """
 
 from __future__ import annotations
@@ -38,9 +39,9 @@ def sentence_ends(text: bytes) -> np.ndarray:
 
 
 def passages(text: bytes, least: int = PASSAGE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """From each sentence on, the shortest run of at least so many words: first and last sentence, and two hashes.
+    """From each sentence on and up to each, the shortest run of at least so many words: first and last sentence, and two hashes.
 
-    Case and white space do not matter to the hashes.
+    No run is given twice.  Case and white space do not matter to the hashes.
     """
     ends = sentence_ends(text)
     words = [spaced_words(text[a:b]) for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
@@ -48,6 +49,10 @@ def passages(text: bytes, least: int = PASSAGE_WORDS) -> tuple[np.ndarray, np.nd
     last = np.searchsorted(upto, upto[:-1] + least)
     first = np.flatnonzero(last < len(upto))
     last = last[first]
+    # a run that ends where one of these does is one of them, so only the other ends are new
+    ends_left = np.setdiff1d(np.arange(1, len(upto)), last)
+    begins = np.searchsorted(upto, upto[ends_left] - least, "right") - 1
+    first, last = np.append(first, begins[begins >= 0]), np.append(last, ends_left[begins >= 0])
     codes = np.array([xxhash.xxh3_64_intdigest(b" ".join(w)) for w in words], np.uint64)
     hashes = []
     for factor in _FACTORS:
