@@ -20,9 +20,9 @@ from flatlog.sources.logs import read_table
 
 
 def keep_readable(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in some language; those without a letter, or without a text, go."""
+    """Documents in some language, labelled or not; those without a letter, or without a text, go."""
     model = learn_languages(docs, F.lit(True))
-    return predict_languages(docs, model).filter(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    return predict_languages(docs, model).filter(~F.col("lang_pred").eqNullSafe(UNKNOWN)).select(docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

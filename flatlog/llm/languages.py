@@ -82,11 +82,13 @@ class LanguageModel:
         return votes / max(1, len(machines)) if machines else np.ones((len(rows), len(names)))
 
     def predict(self, texts: list[str | None], data: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Language and score (0 to 1) of each text."""
+        """Language and score (0 to 1) of each text; no language (``None``) for readable texts if none was learned."""
         names = sorted(self.members)
         languages, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
-        readable = np.flatnonzero([_has_letter(t) for t in texts]) if names else np.zeros(0, int)
-        if len(readable):
+        readable = np.flatnonzero([_has_letter(t) for t in texts])
+        if not names:
+            languages[readable] = None
+        elif len(readable):
             rows = profiles([data[k] for k in readable])
             votes = self._votes(rows, names, self.families)
             chosen = votes.argmax(axis=1)
@@ -169,6 +171,7 @@ def learn_languages(docs: DataFrame, usable: Column, per_language: int = SAMPLE_
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``; ``und`` and 0 where a text is null or has no letter.
 
+    If the model has learned no language, that of readable texts is null.
     Columns of these names are replaced.
     """
     docs = docs.drop("lang_pred", "score")
