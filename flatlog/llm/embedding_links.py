@@ -13,6 +13,7 @@ that is too low or groups still merge.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,10 @@ from flatlog.sources.logs import read_table
 THRESHOLD = 0.98
 #: Neighbours kept per vector, vectors compared at once along a direction, and orders tried per search.
 NEIGHBOURS, BLOCK, ORDERS = 8, 256, 6
-#: Vectors of the audit, the share of their links that must have been found, and searches at most.
-AUDIT, RECALL, SEARCHES = 512, 0.995, 4
+#: Vectors audited at once, how many with links an audit needs, and the share of their links that must be found.
+AUDIT, AUDIT_LINKED, RECALL = 8192, 1000, 0.995
+#: Searches in a row without any progress after which the search fails.
+IDLE_SEARCHES = 4
 
 #: ``joins`` marks links that keep together what belongs together, whatever their place in a vector's list.
 EDGES = "a long, b long, cosine double, joins boolean"
@@ -134,7 +137,7 @@ def _dense_counts(dense: DataFrame) -> DataFrame:
     ``dense`` has ``component``, ``id``, ``n`` and ``vector``.  Each pair of
     blocks is a group of its own, so a region of any size is spread over many tasks.
     """
-    def count(group: pa.Table) -> pa.Table:
+    def count_pairs(group: pa.Table) -> pa.Table:
         ids, n, rows = group["id"].to_numpy(), group["n"].to_numpy(), _matrix(group["vector"])
         block, same = group["block"].to_numpy(), group["x"][0].as_py() == group["y"][0].as_py()
         left, right = block == group["x"][0].as_py(), block == group["y"][0].as_py()
@@ -148,7 +151,7 @@ def _dense_counts(dense: DataFrame) -> DataFrame:
     blocks = dense.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
     pairs = blocks.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     return (pairs.select("component", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "block", "id", "n", "vector")
-            .groupBy("component", "x", "y").applyInArrow(count, "id long, links long").groupBy("id").agg(F.sum("links").alias("links")))
+            .groupBy("component", "x", "y").applyInArrow(count_pairs, "id long, links long").groupBy("id").agg(F.sum("links").alias("links")))
 
 
 def count_links(units: DataFrame, graph: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -168,26 +171,51 @@ def count_links(units: DataFrame, graph: DataFrame) -> tuple[DataFrame, DataFram
     return saved(counts, "counts"), groups
 
 
-def recall(units: DataFrame, counts: DataFrame) -> float:
-    """The share of the links of a sample of at most about ``AUDIT`` vectors that ``counts`` has."""
-    total = units.count()
-    sample = units.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < 1_000_000 * AUDIT / max(1, total)).collect()
-    if not sample:
-        return 1.0
-    shared = units.sparkSession.sparkContext.broadcast(sample)
+def audited_links(units: DataFrame) -> list[tuple[int, int]]:
+    """Vectors of a sample that have links, by ``id``, and the number of all their links.
+
+    Each part of the sample is compared with all vectors of its labels.  Parts
+    are added until ``AUDIT_LINKED`` vectors with links are found, or until the
+    sample is the whole table.
+    """
+    parts, out = -(-units.count() // AUDIT), []
+    for part in range(parts):
+        chosen = units.filter(F.pmod(F.xxhash64("id"), F.lit(parts)) == part).select("label", "id", "vector").toArrow()
+        by_label = {}
+        for label in np.unique(chosen["label"].to_numpy()):
+            own = chosen.filter(pa.array(chosen["label"].to_numpy() == label))
+            by_label[label] = own["id"].to_numpy(), _matrix(own["vector"])
+        shared = units.sparkSession.sparkContext.broadcast(by_label)
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = {label: np.zeros(len(ids), np.int64) for label, (ids, _) in shared.value.items()}
+            for batch in batches:
+                labels, others, n = batch["label"].to_numpy(zero_copy_only=False), batch["id"].to_numpy(), batch["n"].to_numpy()
+                vectors = _matrix(batch["vector"])
+                for label in np.intersect1d(labels, list(total)):
+                    ids, rows = shared.value[label]
+                    here = np.flatnonzero(labels == label)
+                    for k in range(0, len(here), BLOCK):
+                        at = here[k:k + BLOCK]
+                        total[label] += ((rows @ vectors[at].T >= THRESHOLD) & (ids[:, None] != others[at])) @ n[at]
+            for label, links in total.items():
+                yield pa.RecordBatch.from_arrays([pa.array(shared.value[label][0]), pa.array(links)], ["id", "links"]).filter(pa.array(links > 0))
+
+        found = units.select("label", "id", "n", "vector").mapInArrow(compare, "id long, links long")
+        out += [(r.id, r.links) for r in found.groupBy("id").agg(F.sum("links").alias("links")).collect()]
+        shared.destroy()
+        if len(out) >= AUDIT_LINKED:
+            break
+    return out
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chosen = shared.value
-        rows, labels, ids = np.array([r.vector for r in chosen]), np.array([r.label for r in chosen]), np.array([r.id for r in chosen])
-        total = np.zeros(len(ids), np.int64)
-        for batch in batches:
-            linked = (rows @ _matrix(batch["vector"]).T >= THRESHOLD) & (labels[:, None] == batch["label"].to_numpy(zero_copy_only=False))
-            total += (linked & (ids[:, None] != batch["id"].to_numpy())) @ batch["n"].to_numpy()
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total)], ["id", "links"])
 
-    there = units.mapInArrow(compare, "id long, links long").groupBy("id").agg(F.sum("links").alias("there"))
+def recall(audit: list[tuple[int, int]], counts: DataFrame) -> float:
+    """The share of the audited links that ``counts`` has; 1 if there are none in the whole table."""
+    if not audit:
+        return 1.0
+    there = counts.sparkSession.createDataFrame(audit, "id long, there long")
     found = there.join(counts, "id", "left").agg(F.sum(F.least("there", F.coalesce("links", F.lit(0)))).alias("found"), F.sum("there").alias("there")).first()
-    return found.found / found.there if found.there else 1.0
+    return found.found / found.there
 
 
 def link_embeddings(vectors: DataFrame) -> DataFrame:
@@ -195,11 +223,14 @@ def link_embeddings(vectors: DataFrame) -> DataFrame:
 
     Only vectors of the same label are linked.  Equal vectors are linked
     without a search.  Vectors without a label or direction link with nothing.
+    The search ends when no groups merge any more and the audited share of
+    links is found; it fails if that share stays too low.
     """
     vectors = vectors.select(F.col("vec_id").cast("long"), "embedding", F.col("label").cast("long"))
     units = saved(unit_vectors(vectors), "units")
-    graph = joined = None
-    for search in range(SEARCHES):
+    audit = audited_links(units)
+    graph, joined, share, idle = None, None, -1.0, 0
+    for search in count():
         for k in range(ORDERS):
             edges = _orders(units, search * ORDERS + k)
             graph = edges if graph is None else graph.select(edges.columns).union(edges)
@@ -207,8 +238,12 @@ def link_embeddings(vectors: DataFrame) -> DataFrame:
         graph = saved(descend(graph, units), "graph")
         counts, groups = count_links(units, graph)
         before, joined = joined, groups.filter("node != component").count()  # one more for each merger
-        if joined in (0, before) and recall(units, counts) >= RECALL:
+        last, share = share, recall(audit, counts)
+        if joined in (0, before) and share >= RECALL:
             break
+        idle = idle + 1 if joined == before and share <= last else 0
+        if idle == IDLE_SEARCHES:
+            raise RuntimeError(f"only {share:.2%} of the audited links were found, and further searches find no more")
     exact = F.col("embedding").cast("array<double>")
     found = (vectors.select("vec_id", "label", exact.alias("exact")).join(
         vectors.groupBy("label", exact.alias("exact")).agg(F.min("vec_id").alias("id")), ["label", "exact"])
