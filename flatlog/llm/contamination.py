@@ -23,7 +23,7 @@ from flatlog.sources.logs import read_table
 
 #: Consecutive words of a test item that count as one of its passages.
 PASSAGE_WORDS = 13
-#: An item also matches nearby when its rarest terms lie this close together.
+#: A passage also matches nearby when its rarest terms lie this close together.
 NEAR_TERMS, NEAR_WORDS = 5, 32
 #: Words in one segment of the index.
 SEGMENT_WORDS = 2_000_000
@@ -148,26 +148,52 @@ def phrase_starts(keys: np.ndarray, counts: np.ndarray, phrases: np.ndarray, mos
     return tuple(np.concatenate(x) for x in zip(*out)) if out else (np.zeros(0, np.int64),) * 2
 
 
-def near_starts(keys: np.ndarray, counts: np.ndarray, terms: np.ndarray) -> np.ndarray:
-    """Positions of the rarest of ``terms`` that have all the others within ``NEAR_WORDS``."""
+def near_sets(items: list[list[int]], by_rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``NEAR_TERMS`` rarest different terms of all passages, rarest first, and the item of each.
+
+    ``by_rarity`` lists all term numbers, rarest first.  Rows of passages with
+    fewer terms end in -1; an item has each row once.
+    """
+    places, names = np.empty_like(by_rarity), np.append(by_rarity, -1)
+    places[by_rarity] = np.arange(len(by_rarity))
+    sets, owners = [np.zeros((0, NEAR_TERMS), np.int64)], [np.zeros(0, np.int64)]
+    for k, terms in enumerate(items):
+        rows = np.sort(np.lib.stride_tricks.sliding_window_view(places[terms], min(PASSAGE_WORDS, len(terms))), axis=1)
+        rows[:, 1:][rows[:, 1:] == rows[:, :-1]] = len(places)
+        rows = np.unique(np.sort(rows, axis=1)[:, :NEAR_TERMS], axis=0)
+        sets.append(np.pad(names[rows], ((0, 0), (0, NEAR_TERMS - rows.shape[1])), constant_values=-1))
+        owners.append(np.full(len(rows), k))
+    return np.concatenate(sets), np.concatenate(owners)
+
+
+def near_starts(keys: np.ndarray, counts: np.ndarray, sets: np.ndarray, most: int = 4_000_000) -> tuple[np.ndarray, np.ndarray]:
+    """Where the first term of a set has all the others within ``NEAR_WORDS``: set numbers and positions."""
     first = np.concatenate([[0], np.cumsum(counts)])
-    terms = sorted(set(terms.tolist()), key=lambda t: (counts[t], t))[:NEAR_TERMS]
-    if counts[terms[0]] == 0:
-        return np.zeros(0, np.int64)
-    here = keys[first[terms[0]]:first[terms[0] + 1]] & 0xFFFFFFFF
-    for t in terms[1:]:
-        there = keys[first[t]:first[t + 1]] & 0xFFFFFFFF
-        at = np.searchsorted(there, here)
-        after = there[np.minimum(at, len(there) - 1)]
-        before = there[np.maximum(at - 1, 0)]
-        here = here[np.minimum(abs(after - here), abs(before - here)) < NEAR_WORDS]
-    return here
+    alive = np.flatnonzero((np.where(sets >= 0, counts[sets], 1) > 0).all(axis=1))
+    rarest = sets[alive, 0]
+    totals, out, low = np.cumsum(counts[rarest]), [], 0
+    while low < len(alive):
+        high = max(low + 1, int(np.searchsorted(totals, (totals[low - 1] if low else 0) + most, "right")))
+        n = counts[rarest[low:high]]
+        row = np.repeat(np.arange(low, high), n)
+        nth = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+        here = keys[first[rarest[row]] + nth] & 0xFFFFFFFF
+        for k in range(1, sets.shape[1]):
+            term = sets[alive[row], k]
+            want = (term << _SHIFT) + here
+            at = np.searchsorted(keys, want)
+            away = np.minimum(abs(keys[np.minimum(at, len(keys) - 1)] - want), abs(keys[np.maximum(at - 1, 0)] - want))
+            keep = (term < 0) | (away < NEAR_WORDS)
+            row, here = row[keep], here[keep]
+        out.append((alive[row], here))
+        low = high
+    return tuple(np.concatenate(x) for x in zip(*out)) if out else (np.zeros(0, np.int64),) * 2
 
 
 def _search(block: Broadcast) -> Callable[[pa.Table], pa.Table]:
     """A function that finds the block's items in one segment's rows."""
     def search(segment: pa.Table) -> pa.Table:
-        item_ids, vocabulary, items = block.value
+        item_ids, vocabulary, items, sets, set_owners = block.value
         terms = segment["term"].to_pylist()
         positions = segment["positions"].combine_chunks()
         listing = terms.index(None)
@@ -188,8 +214,8 @@ def _search(block: Broadcast) -> Callable[[pa.Table], pa.Table]:
                 np.add.at(change, at, 1)
                 np.add.at(change, at + size, -1)
                 pairs.update(map(tuple, np.unique(np.stack([doc_of(at), owners[which]], 1), axis=0).tolist()))
-            for k, item in enumerate(items):
-                near.update((d, k) for d in np.unique(doc_of(near_starts(keys, counts, np.array(item)))).tolist())
+            which, at = near_starts(keys, counts, sets)
+            near.update(map(tuple, np.unique(np.stack([doc_of(at), set_owners[which]], 1), axis=0).tolist()))
         hit = np.flatnonzero(np.cumsum(change) > 0)
         by_doc = lambda found: _lists(len(ids), ((d, item_ids[k]) for d, k in sorted(found) if item_ids[k] is not None))
         cuts = np.searchsorted(hit, starts)
@@ -214,7 +240,8 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     ``hits`` lists the positions of words inside an exact occurrence of a
     passage (``PASSAGE_WORDS`` consecutive words of an item, or a whole
     shorter item); ``items`` the items with such occurrences; ``near_items``
-    those whose rarest terms all lie close together somewhere.
+    those with a passage whose rarest terms all lie close together somewhere.
+    Terms are ranked by how often all documents have them.
 
     Null and empty texts have no words and match nothing.  Repeated document
     rows each give a row.  Items that share an id count as one; items without
@@ -228,12 +255,16 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     terms = tests.select(F.explode("words").alias("w")).distinct().limit(MOST_TERMS + 1).collect()
     wanted = spark.sparkContext.broadcast({bytes(r.w): k for k, r in enumerate(terms)}) if len(terms) <= MOST_TERMS else None
     postings = saved(index_positions(docs, wanted), "postings")
+    frequency = saved(postings.filter("term is not null").groupBy("term").agg(F.sum(F.size("positions")).alias("n")), "term-counts")
     blocks, found = -(-total // BLOCK_WORDS) or 1, []
     for k in range(blocks):
-        rows = tests.filter(F.pmod(F.xxhash64("item_id", "words"), F.lit(blocks)) == k).collect()
+        part = tests.filter(F.pmod(F.xxhash64("item_id", "words"), F.lit(blocks)) == k)
+        rows, words = part.collect(), part.select(F.explode("words").alias("term")).distinct()
+        often = {bytes(r.term): r.n for r in frequency.join(words, "term").collect()}
         vocabulary: dict[bytes, int] = {}
         items_ = [[vocabulary.setdefault(bytes(w), len(vocabulary)) for w in r.words] for r in rows]
-        block = spark.sparkContext.broadcast(([r.item_id for r in rows], vocabulary, items_))
+        by_rarity = np.array([vocabulary[w] for w in sorted(vocabulary, key=lambda w: (often.get(w, 0), w))], np.int64)
+        block = spark.sparkContext.broadcast(([r.item_id for r in rows], vocabulary, items_, *near_sets(items_, by_rarity)))
         found.append(postings.groupBy("segment").applyInArrow(_search(block), MATCHES))
     matches = found[0]
     for more in found[1:]:
