@@ -21,7 +21,7 @@ from flatlog.settings import fresh_dir
 #: Upper-case A-Z to lower case; every other byte stays.
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 #: The same, with each ASCII byte that is no letter or digit turned into a space.
-_ALPHANUMERIC = bytes(_LOWER[c] if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
+ALPHANUMERIC = bytes(_LOWER[c] if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
 #: Largest number of cached words or pieces in one Python worker.
 CACHE_ENTRIES = 500_000
@@ -45,7 +45,7 @@ def held_out(doc_id: str | Column = "doc_id") -> Column:
 
 def alphanumeric_words(text: bytes) -> list[bytes]:
     """Lower-cased runs of letters, digits and non-ASCII characters."""
-    return text.translate(_ALPHANUMERIC).split()
+    return text.translate(ALPHANUMERIC).split()
 
 
 def spaced_words(text: bytes) -> list[bytes]:
