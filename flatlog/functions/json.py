@@ -30,12 +30,13 @@ def parse_json(body: Column | str) -> Column:
 
     Objects that repeat a key (at any depth) are rejected as well, and so is
     text after the value: the parser alone would ignore it, so it is given an
-    array that ends with the text's length, and must have read that far.
+    array that ends with the text's hash, and must have read that far.  No text
+    contains its own hash.
     """
     text = _col(body)
-    size = F.length(text)
-    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), size.cast("string"), F.lit("]")))
-    value = lambda v: F.when((F.try_variant_get(v, "$[1]", "int") == size) & F.try_variant_get(v, "$[2]", "variant").isNull(),
+    end = F.md5(text)
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), end, F.lit('"]')))
+    value = lambda v: F.when((F.try_variant_get(v, "$[1]", "string") == end) & F.try_variant_get(v, "$[2]", "variant").isNull(),
                              F.try_variant_get(v, "$[0]", "variant"))
     return F.transform(F.array(whole), value)[0]
 
@@ -90,7 +91,8 @@ def finish(wire: Column, dtype: T.DataType) -> Column:
         return F.when(wire.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), wire.try_cast(T.DateType()))
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
         zoned = wire.rlike(r"[T ][0-9:.]+(Z|[+-][0-9]{2}(:?[0-9]{2})?)$")
-        utc = F.when(zoned, wire).otherwise(F.concat(wire, F.lit("Z")))
+        # A date alone is its first instant.
+        utc = F.when(zoned, wire).when(F.length(wire) == 10, F.concat(wire, F.lit("T00:00:00Z"))).otherwise(F.concat(wire, F.lit("Z")))
         return F.when(wire.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"), utc.try_cast(T.TimestampType()))
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         return wire.try_cast(dtype)
@@ -104,12 +106,12 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def is_well_formed(text: Column) -> Column:
     """Whether a text is one JSON value; repeated keys are allowed.
 
-    As in ``parse_json``, the text's length follows it in an array, to find
-    text after the value.
+    As in ``parse_json``, the text's hash follows it in an array, to find text
+    after the value.
     """
-    size = F.length(text).cast("string")
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(","), size, F.lit("]")), "array<string>", STRICT_JSON)
-    return F.coalesce((F.size(items) == 2) & (F.get(items, F.lit(1)) == size), F.lit(False))
+    end = F.md5(text)
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), end, F.lit('"]')), "array<string>", STRICT_JSON)
+    return F.coalesce((F.size(items) == 2) & (F.get(items, F.lit(1)) == end), F.lit(False))
 
 
 def body_failure(body: Column | str) -> Column:

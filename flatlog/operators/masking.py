@@ -4,7 +4,8 @@ Rules (service, JSON path or ``headers.<name>``, action, characters kept) are
 a small configuration table, read on the driver and turned into built-in
 expressions: an object on the way to a masked value is read as a map of
 variants, its named fields are replaced, and it becomes an object again.
-Numbers keep their value, up to 38 digits.
+Numbers pass through as marked strings, so that each keeps its text however
+many digits it has.
 """
 
 from __future__ import annotations
@@ -84,29 +85,44 @@ def _hidden(text: Column, rule: Rule) -> Column:
     return F.concat(F.repeat(F.lit("*"), covered), F.substring(text, covered + 1, F.length(text)))
 
 
-def _text(value: Column) -> Column:
+#: A number of a JSON text, with all that stands between it and the number before; quantifiers never backtrack.
+_NUMBER = (r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+           r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?![0-9.eE+-]|\s*+:)')
+
+
+def _mark_numbers(text: Column, mark: Column) -> Column:
+    """A JSON text whose numbers are strings that start with ``mark`` and a colon."""
+    return F.regexp_replace(text, F.lit(_NUMBER), F.concat(F.lit('$1"'), mark, F.lit(':$2"')))
+
+
+def _unmark_numbers(json: Column, mark: Column) -> Column:
+    """The numbers again; no control character stands in a JSON text, so one can hold the place of a mark."""
+    return F.regexp_replace(F.replace(json, F.concat(F.lit('"'), mark, F.lit(":")), F.lit("\x01")), '\x01([^"]*+)"', "$1")
+
+
+def _text(value: Column, mark: Column | None = None) -> Column:
     """A string's characters, the compact JSON of any other value, null for a JSON null."""
-    json = F.to_json(value)
+    json = F.to_json(value) if mark is None else _unmark_numbers(F.to_json(value), mark)
     return F.when(json.startswith('"'), F.try_variant_get(value, "$", "string")).when(json != "null", json)
 
 
-def _masked(value: Column, node: Node) -> Column:
+def _masked(value: Column, node: Node, mark: Column) -> Column:
     """A variant with the rules of ``node`` applied, those of inner places first."""
     names = {name: child for name, child in node.below.items() if name != "*"}
     if names:
         def replaced(key: Column, inner: Column) -> Column:
             out = inner
             for name, child in names.items():
-                out = F.when(key == name, _masked(inner, child)).otherwise(out)
+                out = F.when(key == name, _masked(inner, child, mark)).otherwise(out)
             return out
 
         fields = F.try_variant_get(value, "$", "map<string,variant>")
         value = F.when(fields.isNotNull(), F.to_variant_object(F.transform_values(fields, replaced))).otherwise(value)
     if "*" in node.below:
         items = F.try_variant_get(value, "$", "array<variant>")
-        value = F.when(items.isNotNull(), F.to_variant_object(F.transform(items, lambda x: _masked(x, node.below["*"])))).otherwise(value)
+        value = F.when(items.isNotNull(), F.to_variant_object(F.transform(items, lambda x: _masked(x, node.below["*"], mark)))).otherwise(value)
     if node.rule:
-        value = F.coalesce(_hidden(_text(value), node.rule).cast("variant"), F.parse_json(F.lit("null")))
+        value = F.coalesce(_hidden(_text(value, mark), node.rule).cast("variant"), F.parse_json(F.lit("null")))
     return value
 
 
@@ -122,10 +138,11 @@ def mask_payloads(config: dict[str, Rules], service: str = "service", payload: s
     """Masked payloads as compact JSON.
 
     Null where a payload is no JSON object or repeats a key: such a text has
-    no single value to mask.
+    no single value to mask.  Values that no rule hides stay as they were.
     """
-    document = F.transform(F.array(parse_json(payload)), lambda v: F.when(
-        is_json_object(v), F.to_json(_by_service(config, F.col(service), lambda rules: _masked(v, rules.payload)))))
+    mark = F.md5(payload)  # no text contains its own hash
+    document = F.transform(F.array(parse_json(_mark_numbers(F.col(payload), mark))), lambda v: F.when(
+        is_json_object(v), _unmark_numbers(F.to_json(_by_service(config, F.col(service), lambda rules: _masked(v, rules.payload, mark))), mark)))
     return document[0]
 
 

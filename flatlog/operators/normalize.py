@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flatlog.functions.json import finish, parse_json, prune_schema, read_typed
-from flatlog.functions.scalars import date_from_parts, message_element_key
+from flatlog.functions.scalars import date_from_parts, element_key, unix_millis
 
 ROOT = "root"
 ANY = "*any*"
@@ -34,11 +34,17 @@ ENVELOPE = ("consumer", "dt", "profileId", "correlationId", "sessionId", "consum
 
 @dataclass(frozen=True)
 class Level:
-    """One array level: its elements are kept as struct column ``alias``."""
+    """One array level: its elements are kept as struct column ``alias``.
+
+    With ``merge`` (array name to its fields), ``path`` is a struct whose named
+    arrays form one level: an element's field ``item`` names its array, fields
+    that its array lacks are null, and elements without any value are left out.
+    """
 
     alias: str
     path: str
     position: bool = False
+    merge: tuple[tuple[str, tuple[str, ...]], ...] = ()
 
 
 @dataclass(frozen=True)
@@ -57,10 +63,15 @@ class Out:
 
 @dataclass(frozen=True)
 class Key:
-    """Deterministic key ``name`` of the element at ``level`` in its message."""
+    """Deterministic key ``name`` of the element at ``level`` in its message.
+
+    ``message`` names the envelope columns that identify the message, by default
+    its correlation id and time.
+    """
 
     name: str
     level: str
+    message: tuple[str, ...] = ("correlationId", "req_resp_ts")
 
 
 @dataclass(frozen=True)
@@ -96,9 +107,13 @@ class TableSpec:
         for lvl in self.levels:
             head, *rest = lvl.path.split(".")
             resolved[lvl.alias] = resolved[head] + tuple(rest)
-            paths.append(resolved[lvl.alias])
+            if lvl.merge:
+                paths += [(*resolved[lvl.alias], name, f) for name, fields in lvl.merge for f in fields]
+            else:
+                paths.append(resolved[lvl.alias])
+        merged = {lvl.alias for lvl in self.levels if lvl.merge}
         for c in self.columns:
-            if c.kind == "key":
+            if c.kind == "key" or c.path.split(".")[0] in merged:
                 continue
             head, *rest = c.path.split(".")
             paths.append(resolved[head] + tuple(rest))
@@ -145,19 +160,23 @@ def derive_table(
         body_id = finish(wire, dtype) if wired else wire
         envelope["profileId"] = F.coalesce(body_id, F.col("profileId"))
     df = parsed.select(*[c.alias(n) for n, c in envelope.items()], ROOT)
+    finished_levels: set[str] = set()  # merged levels, whose fields are finished already
     carried = list(spec.envelope)  # envelope, positions and finished outputs
     available = [ROOT]  # level structs still read by later steps
 
     while True:
         ready = [c for c in pending if c.path.split(".")[0] in available]
         pending = [c for c in pending if c not in ready]
-        finished = [_output(c, types, wired).alias(c.name) for c in ready]
+        finished = [_output(c, types, wired and c.path.split(".")[0] not in finished_levels).alias(c.name) for c in ready]
         done += [c.name for c in ready]
         if not levels:
             df = df.select(*carried, *finished)
             break
         lvl = levels.pop(0)
         arr, arr_type = _resolve(lvl.path, types)
+        if lvl.merge:
+            arr, arr_type = _merged(arr, arr_type, lvl.merge, wired)
+            finished_levels.add(lvl.alias)
         if not isinstance(arr_type, T.ArrayType):
             raise TypeError(f"{spec.name}: {lvl.path} is not an array")
         types[lvl.alias] = arr_type.elementType
@@ -177,13 +196,32 @@ def derive_table(
 
     outs: dict[str, Column] = {name: F.col(name) for name in done}
     if spec.key is not None:
-        outs[spec.key.name] = message_element_key("correlationId", "req_resp_ts", f"{spec.key.level}_pos")
+        message = [unix_millis(c) if c == "req_resp_ts" else c for c in spec.key.message]
+        outs[spec.key.name] = element_key(*message, f"{spec.key.level}_pos")
     cols = {**{n: F.col(n) for n in spec.envelope}, **outs}
     df = df.select(*[cols[n].alias(n) for n in spec.output_names()])
     df = _gate(df, spec)
     return df.distinct() if distinct else df
 
 
+def _merged(parent: Column, dtype: T.StructType, merge: tuple, wired: bool) -> tuple[Column, T.ArrayType]:
+    """Sibling arrays of a struct as one array of finished elements, each with its array's name as ``item``."""
+    fields: dict[str, T.DataType] = {}
+    for name, own in merge:
+        fields |= {f: dtype[name].dataType.elementType[f].dataType for f in own}
+    element = T.StructType([T.StructField("item", T.StringType()), *(T.StructField(f, t) for f, t in fields.items())])
+
+    def tagged(name: str, own: tuple[str, ...]) -> Column:
+        def one(e: Column) -> Column:
+            value = {f: finish(e.getField(f), fields[f]) if wired else e.getField(f) for f in own}
+            return F.struct(F.lit(name).alias("item"), *[value.get(f, F.lit(None)).cast(t).alias(f) for f, t in fields.items()])
+
+        return F.coalesce(F.transform(parent.getField(name), one), F.array().cast(T.ArrayType(element)))
+
+    present = lambda e: F.coalesce(*[e.getField(f).cast("string") for f in fields]).isNotNull()
+    return F.filter(F.concat(*[tagged(name, own) for name, own in merge]), present), T.ArrayType(element)
+
+
 def _output(c: Out, types: dict[str, T.DataType], wired: bool = True) -> Column:
     wire, dtype = _resolve(c.path, types)
     value = finish(wire, dtype) if wired else wire

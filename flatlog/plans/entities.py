@@ -8,14 +8,18 @@ reads, explode along the table's array path, gate, and de-duplicate per day.
 
 from __future__ import annotations
 
+import dataclasses
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flatlog.operators.normalize import derive_table, needed_schema, parse_messages
+from flatlog.operators.normalize import ENVELOPE, ROOT, Key, TableSpec, derive_table, needed_schema, parse_messages
 from flatlog.operators.routing import route_filter
-from flatlog.plans.services import DEFAULT_HOST, Endpoint, Service, services
+from flatlog.plans.services import DEFAULT_HOST, Endpoint, Service, harvest, profile, rebalance, services
 from flatlog.sources.logs import ENVELOPE_COLUMNS, read_table
 
-MESSAGE_COLUMNS = ENVELOPE_COLUMNS + ("body",)
+MESSAGE_COLUMNS = ENVELOPE_COLUMNS + ("record_id", "direction", "httpMethod", "body")
 
 
 def endpoint_messages(log: DataFrame, endpoint: Endpoint) -> DataFrame:
@@ -39,6 +43,13 @@ def entity_table(log: DataFrame, service: Service, table: str) -> DataFrame:
     return out.select(*versions[-1][1].output_names())
 
 
+def table_over_endpoints(log: DataFrame, endpoints: list[Endpoint], spec: TableSpec) -> DataFrame:
+    """Rows of ``spec`` from the messages of several endpoints with one body shape, read in one scan."""
+    matches = reduce(lambda a, b: a | b, [F.coalesce(e.route.matches(dated=True), F.lit(False)) for e in endpoints])
+    schema = needed_schema(endpoints[0].schema, [spec])
+    return derive_table(parse_messages(log.filter(matches).select(*MESSAGE_COLUMNS), schema), schema, spec)
+
+
 def service_table(spark: SparkSession, root: str, service: str, table: str, host: str = DEFAULT_HOST) -> DataFrame:
     svc = services(host)[service]
     return entity_table(read_table(spark, root, svc.log), svc, table)
@@ -81,6 +92,26 @@ def harvest_buy_alternates(spark: SparkSession, root: str) -> DataFrame:
     return service_table(spark, root, "harvest", "resp_buy_trans_alt_share_classes")
 
 
+def harvest_share_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Alternate share classes of all sales and buys, keyed by record instead of correlation id.
+
+    For feeds whose correlation ids do not identify a message.  Nothing is
+    dropped for being empty: a missing opportunity, buy or alternate leaves one
+    row of nulls in its place.
+    """
+    svc = services()["harvest"]
+    out = None
+    for side, table in (("sell", harvest.SELL_ALTERNATES), ("buy", harvest.BUY_ALTERNATES)):
+        endpoint, _ = svc.table(table.name)
+        spec = dataclasses.replace(table, envelope=ENVELOPE + ("record_id",), gate=None, key=Key("harvestOpportunityId", "opp", ("record_id",)))
+        schema = needed_schema(endpoint.schema, [spec])
+        parsed = parse_messages(endpoint_messages(read_table(spark, root, svc.log), endpoint), schema).filter(F.col(ROOT).isNotNull())
+        rows = derive_table(parsed, schema, spec, distinct=False).withColumn("side", F.lit(side))
+        out = rows if out is None else out.unionByName(rows)
+    own = [c.name for c in harvest.SELL_ALTERNATES.columns]
+    return out.select(*ENVELOPE, "side", "harvestOpportunityId", *own).distinct()
+
+
 # Investor profiles.
 def profile_resp_create(spark: SparkSession, root: str) -> DataFrame:
     return service_table(spark, root, "profile", "resp_create_portfolio")
@@ -122,7 +153,26 @@ def profile_req_update_goals(spark: SparkSession, root: str) -> DataFrame:
     return service_table(spark, root, "profile", "req_update_investor_goals")
 
 
+def profile_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts of investor profiles with the instructions for their positions and their defaults."""
+    svc = services()["profile"]
+    return table_over_endpoints(read_table(spark, root, svc.log), list(svc.endpoints), profile.ACCOUNTS)
+
+
+def profile_alternate_securities(spark: SparkSession, root: str) -> DataFrame:
+    """Alternate securities and sub-asset-class overrides set for the goals of investor profiles."""
+    svc = services()["profile"]
+    return table_over_endpoints(read_table(spark, root, svc.log), list(svc.endpoints), profile.ALTERNATE_SECURITIES)
+
+
 # Portfolio rebalance calculations.
+def rebalance_fee_invoices(spark: SparkSession, root: str) -> DataFrame:
+    """Fee invoices sent in rebalance requests with the accounts that pay them."""
+    svc = services()["rebalance"]
+    endpoint, _ = svc.table(rebalance.REQUESTS.name)
+    return table_over_endpoints(read_table(spark, root, svc.log), [endpoint], rebalance.FEE_INVOICES)
+
+
 def rebalance_requests(spark: SparkSession, root: str) -> DataFrame:
     return service_table(spark, root, "rebalance", "rebalancerequest_req")
 
@@ -170,6 +220,3 @@ def hold_daily_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def hold_daily_fees(spark: SparkSession, root: str) -> DataFrame:
     return service_table(spark, root, "hold_daily", "resp_dly_fees")
-
-
-

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from flatlog.functions.json import body_failure, is_json_object, parse_json
+from flatlog.functions.json import body_failure, finish, is_json_object, parse_json, read_typed
 from flatlog.functions.scalars import unix_millis, utc_date
 from flatlog.operators.normalize import derive_table, needed_schema, parse_messages
 from flatlog.plans import entities
@@ -60,6 +61,23 @@ def parse_failure_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+#: Body shape of error responses.
+ERRORS = T.StructType().add("errors", T.ArrayType(T.StructType().add("code", T.StringType())))
+
+
+def service_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Error responses per service, staging day, status and error code.
+
+    A message counts once under each code of its body, or under a null code if
+    it has none, for instance because its body cannot be read.
+    """
+    failed = read_logs(spark, root).filter("direction = 'response' and httpStatus >= 400")
+    errors = finish(read_typed(parse_json("body"), ERRORS), ERRORS)["errors"]
+    codes = F.array_distinct(F.filter(F.transform(errors, lambda e: e["code"]), lambda code: code.isNotNull()))
+    coded = failed.select("service", "dt", "httpStatus", "record_id", F.explode_outer(codes).alias("error_code"))
+    return coded.groupBy("service", "dt", "httpStatus", "error_code").agg(F.count_distinct("record_id").alias("messages"))
+
+
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     """Messages staged after the UTC day they were logged, per service and day."""
     logs = read_logs(spark, root).filter(F.col("req_resp_ts").isNotNull())

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from flatlog.operators.normalize import ANY, Level, Out, TableSpec
+from flatlog.operators.normalize import ANY, ENVELOPE, Level, Out, TableSpec
 from flatlog.operators.routing import Route, uri_pattern
 from flatlog.plans.services import DEFAULT_HOST, ENVELOPE_BASE, Endpoint, Service
 
@@ -62,6 +62,49 @@ def goals(name: str) -> TableSpec:
     return TableSpec(name, levels=(Level("goal", "root.goals"),), columns=_GOAL_COLUMNS, gate=ANY, identity=IDENTITY)
 
 
+# Tables over the messages of all endpoints, which direction and method tell apart.
+_CALL = ENVELOPE + ("direction", "httpMethod")
+
+
+def _own(level: str, names: str, prefix: str = "") -> tuple[Out, ...]:
+    return tuple(Out(f"{prefix}{n}", f"{level}.{n}") for n in names.split())
+
+
+#: One row per instruction of an account, for a position or by default; an account without any has one row.
+ACCOUNTS = TableSpec(
+    "accounts",
+    envelope=_CALL,
+    levels=(
+        Level("account", "root.accounts"),
+        Level("entry", "account", merge=(
+            ("positions", ("positionId", "positionInstruction")),
+            ("defaultSecurityPositionInstructions", ("securityId", "securityIdType", "positionInstruction")),
+        )),
+    ),
+    columns=_own("account", "accountId accountRecordKeeper")
+    + _own("account.newSpendingPosition", "securityId securityIdType positionInstruction", "newSpendingPosition_")
+    + _own("entry", "item positionId securityId securityIdType positionInstruction"),
+    identity=IDENTITY,
+)
+
+#: One row per alternate security or sub-asset-class override of a goal.
+ALTERNATE_SECURITIES = TableSpec(
+    "alternate_securities",
+    envelope=_CALL,
+    levels=(
+        Level("goal", "root.goals"),
+        Level("entry", "goal", merge=(
+            ("alternateSecurities", ("securityId", "securityIdType", "subAssetClass", "lastUpdatedDateTime", "lastUpdatedUserId")),
+            ("subAssetClassOverrides", ("subAssetClass", "target", "lastUpdatedDateTime", "lastUpdatedUserId")),
+        )),
+    ),
+    columns=_own("goal", "goalId")
+    + _own("entry", "item securityId securityIdType subAssetClass target lastUpdatedDateTime lastUpdatedUserId"),
+    gate="item",
+    identity=IDENTITY,
+)
+
+
 # (endpoint, direction, method, path regex, portfolio table, goals table)
 ENDPOINTS = (
     ("resp_create", "response", "POST", "/profiles$", "resp_create_portfolio", "resp_create_investor_goals"),

@@ -88,6 +88,15 @@ GOAL_SETTINGS = TableSpec(
     + _cols(f"{_WS}.amount", "currencyCode value", "withdrawalStatement_amount_"),
 )
 
+#: One row per account that pays a fee invoice, with the whole invoice's amount; an invoice without any has one row.
+FEE_INVOICES = TableSpec(
+    "fee_invoices",
+    levels=(GOAL, Level("invoice", "goal.configuration.feeInvoices"), Level("payer", "invoice.payingAccounts")),
+    columns=_cols("goal", "goalId") + _cols("invoice", "invoiceId feeAmount feeCollectionEntity")
+    + _cols("payer", "payingAccountId sweepAccountPositionId"),
+    inherited=("goalId",),
+)
+
 GOALS = TableSpec(
     "goals_resp",
     levels=(GOAL,),

@@ -16,6 +16,7 @@ from flatlog.plans import entities, jobs
 from flatlog.plans.services import services
 from flatlog.settings import fresh_dir
 from flatlog.sources.gateway import read_envelopes, staged_records
+from flatlog.sources.lines import GATEWAY_RECORD, LOG_MESSAGE, read_json_lines
 from flatlog.sources.logs import SERVICE_LOGS, read_table, scan_staged
 from flatlog.sources.tables import clear_partition, path_exists, read_written, write_partitions
 
@@ -41,7 +42,7 @@ def compact_logs(
     keys = [*DATASET_KEYS, "dt"]
     stale = set()
     if path_exists(spark, out):
-        stored = spark.read.parquet(out).filter(F.col("dt").isin(dates)).select(*keys).distinct()
+        stored = read_written(spark, out, staged.schema).filter(F.col("dt").isin(dates)).select(*keys).distinct()
         stale = set(stored.collect()) - set(staged.select(*keys).distinct().collect())
     (
         staged.hint("rebalance", *DATASET_KEYS, "dt")
@@ -53,7 +54,7 @@ def compact_logs(
     for *dataset, day in stale:
         folder = "/".join([out.rstrip("/"), *(f"{k}={v}" for k, v in zip(DATASET_KEYS, dataset))])
         clear_partition(spark, staged.drop(*DATASET_KEYS), folder, "dt", day)
-    written = spark.read.parquet(out).filter(F.col("dt").isin(dates))
+    written = read_written(spark, out, staged.schema).filter(F.col("dt").isin(dates))
     return written.groupBy(*DATASET_KEYS, "dt").agg(F.count(F.lit(1)).alias("row_count"))
 
 
@@ -68,16 +69,15 @@ def gateway_envelopes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mask_records(raw: DataFrame, rules: DataFrame) -> DataFrame:
-    """Raw records with payloads and headers masked by the active rules.
+    """Raw records, with all their columns, whose payloads and headers are masked by the active rules.
 
     A record whose masked paths or headers kept a raw value fails the run.
     """
     config = load_rules(rules)
-    masked = raw.select("record_id", "service", "dt", "payload", "headers",
-                        mask_payloads(config).alias("masked_payload"), mask_headers(config).alias("masked_headers"))
-    leak = keeps_raw_values(config, "service", "payload", "masked_payload", "headers", "masked_headers")
-    checked = F.when(leak, F.raise_error(F.lit("masking left a raw value in place"))).otherwise(F.col("masked_payload"))
-    return masked.select("record_id", "service", "dt", checked.alias("payload"), F.col("masked_headers").alias("headers"))
+    masked = raw.withColumns({"_payload": mask_payloads(config), "_headers": mask_headers(config)})
+    leak = keeps_raw_values(config, "service", "payload", "_payload", "headers", "_headers")
+    checked = F.when(leak, F.raise_error(F.lit("masking left a raw value in place"))).otherwise(F.col("_payload"))
+    return masked.withColumns({"payload": checked, "headers": F.col("_headers")}).select(raw.columns)
 
 
 def mask_gateway(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -87,12 +87,44 @@ def mask_gateway(spark: SparkSession, root: str, out: str | None = None) -> Data
     run that would leave a raw value in place fails before it publishes a day.
     """
     raw = read_table(spark, root, "gateway_raw")
-    masked = mask_records(raw, read_table(spark, root, "mask_rules"))
+    masked = mask_records(raw, read_table(spark, root, "mask_rules")).select("record_id", "service", "dt", "payload", "headers")
     path = out or fresh_dir(spark, "masked")
     write_partitions(masked, path, sorted(r[0] for r in raw.select("dt").distinct().collect()))
     return read_written(spark, path, masked.schema)
 
 
+def gateway_job(spark: SparkSession, root: str, out_root: str | None = None, dates: list[date] | None = None) -> DataFrame:
+    """Raw gateway records of ``dates`` (default: all) to the published tables of all four services.
+
+    Records are masked before anything is staged, staged by service, consumer,
+    direction and day below ``out_root``, and normalized by each service's job.
+    Only the requested days are replaced; days before a service's body schema
+    are left out of its job.  Returns the rows per service, table and day with
+    rows.  Without ``out_root`` the run has folders and databases of its own.
+    """
+    out = out_root or fresh_dir(spark, "gateway-job")
+    raw = read_table(spark, root, "gateway_raw")
+    days = sorted(set(dates)) if dates is not None else sorted(r[0] for r in raw.select("dt").distinct().collect())
+    masked = mask_records(raw, read_table(spark, root, "mask_rules"))
+    compact_logs(spark, masked, f"{out}/staged", days)
+    staged = read_written(spark, f"{out}/staged", staged_records(masked).schema)
+    written = []
+    for name in SERVICE_LOGS:
+        svc = services()[name]
+        covered = [d for d in days if svc.valid_from <= d <= svc.valid_to]
+        run = jobs.run_service_job(spark, svc, staged.filter(F.col("service") == name), out, covered,
+                                   database=svc.database if out_root else jobs.own_database(svc, out))
+        written += [(name, *row) for row in run.written if row[2]]
+    return spark.createDataFrame(written, "service STRING, table_name STRING, dt DATE, row_count BIGINT")
+
+
+def scan_lines(spark: SparkSession, gateway: str, log: str) -> DataFrame:
+    """Raw gateway records and staged messages that are stored as JSON lines in the folders ``gateway`` and ``log``."""
+    raw = read_envelopes(read_json_lines(spark, gateway, GATEWAY_RECORD)).drop("service")
+    messages = read_json_lines(spark, log, LOG_MESSAGE).select(raw.columns)
+    return raw.select(F.lit("gateway_raw").alias("source"), "*").union(messages.select(F.lit("harvest_log"), "*"))
+
+
 def scan_day(spark: SparkSession, root: str) -> DataFrame:
     """One staging day (2022-02-15) of the harvest request dataset of ``pas``."""
     return scan_staged(read_table(spark, root, "harvest_log"), "pas", "request", date(2022, 2, 15)).frame

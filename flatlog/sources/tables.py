@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flatlog.settings import fresh_dir
+
 log = logging.getLogger(__name__)
 
-#: Rows per output file; bounds file sizes at any scale.
-MAX_RECORDS_PER_FILE = 5_000_000
+#: Rows per output file aimed at, and the most files of one partition.
+ROWS_PER_FILE, MAX_FILES = 5_000_000, 64
 
 
 def write_partitions(
@@ -27,16 +29,21 @@ def write_partitions(
     path: str,
     days: list[date],
     partition: str = "dt",
-    max_records_per_file: int = MAX_RECORDS_PER_FILE,
+    expected: dict[date, int] | None = None,
     restricted: bool = False,
+    rows_per_file: int = ROWS_PER_FILE,
+    max_files: int = MAX_FILES,
 ) -> dict[date, int]:
     """Write ``df`` into ``path`` partitioned by ``partition``, replacing only
     the partitions of ``days``; a day of ``days`` without rows is cleared.
 
     Returns the rows written per day.  The counts are observed metrics of the
-    write itself, computed in its final stage, so the plan runs only once.
-    A ``REBALANCE`` hint lets adaptive execution split a large day across
-    tasks and merge small ones, which bounds both file sizes and file counts.
+    write itself, computed in its final stage.
+
+    Each day is dealt to as many files as its size asks for, ``max_files`` at
+    most; adaptive execution puts small days together into one task.
+    ``expected`` gives the rows of each day, where the caller knows them
+    roughly; otherwise they are counted first.
 
     ``restricted`` says the caller already limited ``df`` to ``days`` at its
     source.  The day filter is then not repeated on top of the plan, where,
@@ -48,14 +55,20 @@ def write_partitions(
         return {}
     spark = df.sparkSession
     rows = df if restricted else df.filter(F.col(partition).isin(days))
-    rows = rows.hint("rebalance", partition)
+    if expected is None:
+        expected = dict(rows.groupBy(partition).count().collect())
+    files = {d: min(max_files, -(-n // rows_per_file)) for d, n in expected.items() if n > rows_per_file}
+    file = F.lit(0).cast("long")
+    if files:
+        count = F.create_map(*[F.lit(x) for item in files.items() for x in item])[F.col(partition)]
+        file = F.pmod(F.xxhash64(*df.columns), F.coalesce(count, F.lit(1)))
     obs = Observation(f"written_{uuid.uuid4().hex}")
     metrics = [F.count_if(F.col(partition) == F.lit(d)).alias(d.isoformat()) for d in days]
     (
-        rows.observe(obs, *metrics)
+        rows.repartition(partition, file)
+        .observe(obs, *metrics)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(partition)
         .parquet(path)
     )
@@ -79,6 +92,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path of any store is a single file."""
+    hpath, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -98,6 +117,14 @@ def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(path)
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written below the shared work folder and read back, so that what
+    reads it several times parses no message again."""
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_ddl(schema: T.StructType, partition: str = "dt") -> str:
     cols = [f for f in schema.fields if f.name != partition] + [f for f in schema.fields if f.name == partition]
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in cols)

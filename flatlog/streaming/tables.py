@@ -7,24 +7,25 @@ tables: only rows not already stored in the batch's days are appended.
 Because the merge compares against the stored rows themselves, a batch that
 is replayed after a failure, a repeat arriving in a later batch, or a
 restart from the checkpoint never adds a row twice, and no unbounded
-de-duplication state is kept in memory: the tables are the state, and a
-batch reads back only the partitions of the days it touches.
+de-duplication state is kept in memory: the tables are the state.  Each stored
+row has its hash beside it, so a batch reads back only the hashes of the days it
+touches.
 """
 
 from __future__ import annotations
 
-import os
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flatlog.operators.normalize import ENVELOPE, derive_table, needed_schema, parse_messages
 from flatlog.operators.routing import route_filter
 from flatlog.plans.services import Service, services
 from flatlog.settings import fresh_dir
 from flatlog.sources.logs import table_path
-from flatlog.sources.tables import has_data_files, path_exists, read_written
+from flatlog.sources.tables import has_data_files, is_file, path_exists, read_written
 
 #: Columns of a staged log, in stored order.
 LOG_SCHEMA = (
@@ -34,31 +35,45 @@ LOG_SCHEMA = (
 )
 
 
-def source_pattern(path: str) -> str:
+#: Files read per micro-batch, so that a backlog is worked off in batches of bounded size.
+FILES_PER_BATCH = 1000
+#: Column of stored rows with their hash.
+ROW_HASH = "row_hash"
+
+
+def source_pattern(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts: a folder as is, a single file
     as a glob that matches exactly that file."""
-    if os.path.isfile(path):
+    if is_file(spark, path):
         return path[:-1] + "[" + path[-1] + "]"
     return path
 
 
-def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Logged messages arriving as Parquet files under ``path``."""
-    reader = spark.readStream.schema(LOG_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_pattern(path))
+    reader = spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source_pattern(spark, path))
 
 
-def merge_new_rows(rows: DataFrame, path: str, days: list) -> None:
-    """Append to the day-partitioned table at ``path`` the rows of ``rows``
-    that it does not hold yet (set semantics, nulls compare equal)."""
+def row_hash(df: DataFrame) -> Column:
+    """128 bits over all columns; nulls and names count, timestamps to the microsecond."""
+    exact = [F.unix_micros(f.name).alias(f.name) if isinstance(f.dataType, T.TimestampType) else F.col(f.name) for f in df.schema.fields]
+    return F.unhex(F.md5(F.to_json(F.struct(*exact))))
+
+
+def new_rows(rows: DataFrame, path: str, days: list) -> DataFrame:
+    """The rows that the day-partitioned table at ``path`` does not hold yet, each once (nulls compare equal)."""
     spark = rows.sparkSession
-    fresh = rows.distinct()
+    fresh = rows.distinct().withColumn(ROW_HASH, row_hash(rows))
     if path_exists(spark, path):
-        stored = read_written(spark, path, rows.schema).filter(F.col("dt").isin(days)).select(*rows.columns)
-        fresh = fresh.subtract(stored)
-    fresh.hint("rebalance", "dt").write.mode("append").partitionBy("dt").parquet(path)
+        stored = read_written(spark, path, fresh.schema).filter(F.col("dt").isin(days)).select("dt", ROW_HASH)
+        fresh = fresh.join(stored, ["dt", ROW_HASH], "left_anti").select(fresh.columns)
+    return fresh
+
+
+def merge_new_rows(rows: DataFrame, path: str, days: list) -> None:
+    """Append to the table at ``path`` the rows that it does not hold yet."""
+    new_rows(rows, path, days).hint("rebalance", "dt").write.mode("append").partitionBy("dt").parquet(path)
 
 
 def run_stream(stream: DataFrame, per_batch, checkpoint: str, once: bool = True):

@@ -41,8 +41,8 @@ def _no_constants(name):
 
 def parse_object(body):
     """The body as a dict, or None unless it is a JSON object with unique keys."""
-    if body is None:
-        return None
+    if body is None or isinstance(body, dict):
+        return body
     try:
         doc = json.loads(body, parse_float=Decimal, object_pairs_hook=_pairs, parse_constant=_no_constants)
     except ValueError:
@@ -51,6 +51,8 @@ def parse_object(body):
 
 
 def t_string(v):
+    if isinstance(v, Decimal) and v == v.to_integral_value():
+        v = int(v)  # 500.0 is the integer 500
     if isinstance(v, int) and not isinstance(v, bool):
         return str(v)
     return v if isinstance(v, str) else None
@@ -162,8 +164,8 @@ def date_from_parts(v):
         return None
 
 
-def key(correlation_id, ts_micros, pos):
-    items = [correlation_id, None if ts_micros is None else str(ts_micros // 1000), None if pos is None else str(pos)]
+def key(*parts):
+    items = [None if p is None else str(p) for p in parts]
     return hashlib.sha256(json.dumps(items, separators=(",", ":"), ensure_ascii=False).encode()).hexdigest()
 
 
@@ -202,6 +204,22 @@ def route_ok(row, route, dated=True):
     return True
 
 
+def tagged_elements(parent, dtype, merge):
+    """Elements of sibling arrays that have some value, with their array's name as ``item``; their type."""
+    from pyspark.sql import types as T
+
+    out, fields = [], {"item": T.StringType()}
+    for name, own in merge:
+        element = dtype[name].dataType.elementType
+        fields |= {f: element[f].dataType for f in own}
+        arr = _get(parent, [name])
+        for e in arr if isinstance(arr, list) else []:
+            values = {f: _get(e, [f]) for f in own}
+            if any(typed(v, fields[f]) is not None for f, v in values.items()):
+                out.append({"item": name, **values})
+    return out, T.StructType([T.StructField(f, t) for f, t in fields.items()])
+
+
 def table_rows(messages, endpoint, spec: TableSpec, schema):
     """The set of output tuples of ``spec`` (timestamps as epoch micros)."""
     from pyspark.sql import types as T
@@ -223,7 +241,10 @@ def table_rows(messages, endpoint, spec: TableSpec, schema):
                 t = types[head]
                 for name in rest:
                     t = t[name].dataType
-                et = t.elementType
+                if lvl.merge:
+                    arr, et = tagged_elements(arr, t, lvl.merge)
+                else:
+                    et = t.elementType
                 items = list(enumerate(arr)) if isinstance(arr, list) and arr else [(None, None)]
                 for i, e in items:
                     nxt.append(({**elems, lvl.alias: e}, {**pos, lvl.alias: i}, {**types, lvl.alias: et}))
@@ -246,7 +267,8 @@ def table_rows(messages, endpoint, spec: TableSpec, schema):
                 elif c.kind == "date_parts":
                     out[c.name] = date_from_parts(v)
             if spec.key is not None:
-                out[spec.key.name] = key(m["correlationId"], m["req_resp_ts"], pos.get(spec.key.level))
+                message = [m[c] if c != "req_resp_ts" or m[c] is None else m[c] // 1000 for c in spec.key.message]
+                out[spec.key.name] = key(*message, pos.get(spec.key.level))
             env = {n: m[n] for n in spec.envelope}
             if spec.identity:
                 head, *rest = spec.identity.split(".")

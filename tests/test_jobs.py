@@ -32,6 +32,27 @@ def test_write_partitions_replaces_only_written_days(spark, scratch):
     assert sorted((r[0], r[1]) for r in spark.read.parquet(path).collect()) == [(4, D3), (5, D1)]
 
 
+def test_large_day_has_no_more_files_than_the_cap(spark, scratch):
+    rows = spark.range(5000).selectExpr("id", "if(id < 4000, date '2022-02-01', date '2022-02-02') dt").repartition(20)
+    for days, expected in (([D1, D2], None), ([D1], {D1: 10 ** 9})):
+        write_partitions(rows, f"{scratch}/t", days, expected=expected, rows_per_file=1000, max_files=3)
+        files = [f for f in os.listdir(f"{scratch}/t/dt=2022-02-01") if f.endswith(".parquet")]
+        assert 1 <= len(files) <= 3
+        assert spark.read.parquet(f"{scratch}/t").count() == 5000
+    assert len([f for f in os.listdir(f"{scratch}/t/dt=2022-02-02") if f.endswith(".parquet")]) == 1
+
+
+def test_run_into_a_folder_of_its_own_leaves_published_tables(spark, scratch):
+    root = data_dir("sf0.001")
+    jobs.run_job(spark, root, "hold", out_root=scratch, database="hold_published")
+    before = spark.table("hold_published.pas_base").count()
+    databases = {d.name for d in spark.catalog.listDatabases()}
+    jobs.run_job(spark, root, "hold", dates=[D1]).count()
+    new = {d.name for d in spark.catalog.listDatabases()} - databases
+    assert len(new) == 1 and new.pop().startswith("hold_")
+    assert spark.table("hold_published.pas_base").count() == before
+
+
 def stored_rows(spark, out, service, stored):
     path = jobs.table_location(out, service, stored)
     return spark_multiset(spark.read.parquet(path).drop("dt").withColumn("dt", F.lit(None)))
@@ -153,6 +174,11 @@ def test_both_hold_jobs_keep_their_base_tables():
     assert services()["hold"].database != services()["hold_daily"].database
 
 
+def test_compaction_of_a_day_without_records(spark, scratch):
+    raw = read_table(spark, data_dir("sf0.001"), "gateway_raw")
+    assert staging.compact_logs(spark, raw, f"{scratch}/staged", [dt.date(2020, 1, 1)]).collect() == []
+
+
 def test_compaction_replaces_whole_days(spark, scratch):
     raw = read_table(spark, data_dir("sf0.001"), "gateway_raw")
     first, second = sorted(r[0] for r in raw.select("dt").distinct().collect())[:2]

@@ -81,3 +81,15 @@ def test_base_table_stream_adds_repeats_once(spark, scratch):
         got = part if got is None else got.unionByName(part)
     want = read_table(spark, root, svc.log).select(*cols).distinct()
     assert spark_multiset(got) == spark_multiset(want)
+
+
+def test_batch_reads_only_hashes_of_stored_rows(spark, scratch, capsys):
+    rows = spark.sql("select 1 a, null b, timestamp '2022-01-01 00:00:00.000001' t, date '2022-01-01' dt union all select null, 1, null, date '2022-01-01'")
+    day = [rows.first().dt]
+    streams.merge_new_rows(rows, scratch + "/t", day)
+    streams.merge_new_rows(rows.union(rows), scratch + "/t", day)
+    assert spark.read.parquet(scratch + "/t").count() == 2
+    found = streams.new_rows(rows, scratch + "/t", day)
+    assert found.count() == 0
+    found.explain("formatted")
+    assert "ReadSchema: struct<row_hash:binary>" in capsys.readouterr().out

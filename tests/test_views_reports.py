@@ -106,7 +106,7 @@ def test_element_key_and_dates(spark, folder):
         if not isinstance(opps, list):
             continue
         for i, o in enumerate(opps):
-            k = brute.key(m["correlationId"], m["req_resp_ts"], i)
+            k = brute.key(m["correlationId"], None if m["req_resp_ts"] is None else m["req_resp_ts"] // 1000, i)
             want_keys.add((m["correlationId"], m["req_resp_ts"], i, k))
             want_dates.add((k, brute.date_from_parts(o.get("opportunityDate") if isinstance(o, dict) else None)))
     root = data_dir(folder)
@@ -294,12 +294,11 @@ def masked_by_hand(value, path: str, action: str, keep: int):
     return value
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_masking(spark, scratch, folder):
-    root = data_dir(folder)
+def masked_by_plain_rules(root: str) -> list[tuple]:
+    """Each raw record with its masked payload, as a document, and its masked headers."""
     rules = [r for r in pq.read_table(table_path(root, "mask_rules")).to_pylist() if r["active"]]
     strength = ["mask", "hash", "redact"]
-    want = []
+    out = []
     for r in pq.read_table(table_path(root, "gateway_raw")).to_pylist():
         doc, headers, own = brute.parse_object(r["payload"]), r["headers"], {}
         for rule in rules:
@@ -311,7 +310,14 @@ def test_masking(spark, scratch, folder):
                 headers = headers and [h | {"value": None} if h["name"].lower() == path[8:] else h for h in headers]
             elif doc is not None:
                 doc = masked_by_hand(doc, path[2:], action, keep)
-        want.append((r["record_id"], r["service"], r["dt"], plain(doc), repr(headers)))
+        out.append((r, doc, headers))
+    return out
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_masking(spark, scratch, folder):
+    root = data_dir(folder)
+    want = [(r["record_id"], r["service"], r["dt"], plain(doc), repr(headers)) for r, doc, headers in masked_by_plain_rules(root)]
     got = [(r["record_id"], r["service"], r["dt"], plain(r["payload"] and json.loads(r["payload"])), repr(r["headers"] and [h.asDict() for h in r["headers"]]))
            for r in staging.mask_gateway(spark, root, f"{scratch}/masked").collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
