@@ -5,15 +5,16 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from flatlog.plans import backfill, jobs, staging
-from flatlog.plans.entities import entity_table
 from flatlog.plans.services import services
-from flatlog.sources.logs import read_table
+from flatlog.sources.logs import read_table, table_path
 from flatlog.sources.tables import publish, write_partitions
+from tests import brute
 from tests.conftest import data_dir
 from tests.sqlcheck import spark_multiset
 
@@ -53,29 +54,20 @@ def test_run_into_a_folder_of_its_own_leaves_published_tables(spark, scratch):
     assert spark.table("hold_published.pas_base").count() == before
 
 
-def stored_rows(spark, out, service, stored):
-    path = jobs.table_location(out, service, stored)
-    return spark_multiset(spark.read.parquet(path).drop("dt").withColumn("dt", F.lit(None)))
-
-
-def table_counts(spark, run):
-    return {(t, d): n for t, d, n in run.written}
-
-
-def test_job_tables_equal_entity_tables(spark, scratch):
-    root = data_dir("sf0.001")
-    svc = services()["hold"]
-    log = read_table(spark, root, svc.log)
-    run = jobs.run_service_job(spark, svc, log, scratch, database=None)
-    for ep in svc.endpoints:
-        for spec in ep.tables:
-            want = entity_table(log, svc, spec.name)
-            for consumer in svc.consumers:
-                got = spark.read.parquet(jobs.table_location(scratch, svc, f"{consumer}_{spec.name}"))
-                exp = want.filter(F.col("consumer") == consumer)
-                assert spark_multiset(got.select(*exp.columns)) == spark_multiset(exp)
-    counts = table_counts(spark, run)
-    assert all(n >= 0 for n in counts.values())
+@pytest.mark.parametrize("name", list(services()))
+def test_all_written_tables_equal_the_entity_tables(spark, scratch, name):
+    root, svc = data_dir("sf0.001"), services()[name]
+    run = jobs.run_service_job(spark, svc, read_table(spark, root, svc.log), scratch, database=None)
+    messages = brute.read_messages(table_path(root, svc.log))
+    counts = Counter()
+    for endpoint in svc.endpoints:
+        for spec in endpoint.tables:
+            want = brute.table_rows(messages, endpoint, spec, endpoint.schema)
+            for consumer in run.processed:
+                written = spark.read.parquet(jobs.table_location(scratch, svc, f"{consumer}_{spec.name}"))
+                assert brute.spark_rows(written.select(*spec.output_names())) == {r for r in want if r[0] == consumer}
+            counts.update((f"{r[0]}_{spec.name}", r[1]) for r in want)
+    assert {(t, d): n for t, d, n in run.written if n and not t.endswith("_base")} == counts
 
 
 def test_rerun_of_one_day_keeps_the_others(spark, scratch):
