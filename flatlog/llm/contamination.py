@@ -27,8 +27,8 @@ PASSAGE_WORDS = 13
 NEAR_TERMS, NEAR_WORDS = 5, 32
 #: Words in one segment of the index.
 SEGMENT_WORDS = 2_000_000
-#: Test words that are searched for at once, and terms that an index may be limited to.
-BLOCK_WORDS, MOST_TERMS = 1_000_000, 2_000_000
+#: Test words that are searched for at once.
+BLOCK_WORDS = 1_000_000
 
 POSTINGS = "segment long, term binary, positions array<int>, doc_ids array<long>, doc_words array<int>"
 MATCHES = "segment long, at int, doc_id long, n_words long, hits array<int>, items array<string>, near_items array<string>"
@@ -47,16 +47,16 @@ def test_words(items: DataFrame) -> DataFrame:
             .mapInArrow(split, "item_id string, words array<binary>").filter(F.size("words") > 0))
 
 
-def index_positions(docs: DataFrame, terms: Broadcast | None = None, segment_words: int = SEGMENT_WORDS) -> DataFrame:
-    """The positional index of ``docs``, of all terms or only of ``terms``.
+def index_positions(docs: DataFrame, segment_words: int = SEGMENT_WORDS) -> DataFrame:
+    """The positional index of all terms of ``docs``.
 
     Each segment also has a row without a term that lists its documents: ids,
     numbers of words, and first positions.  ``NEAR_WORDS`` unused positions
     follow each document, so no match reaches into the next one.
     """
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted, segment = terms.value if terms else None, TaskContext.get().partitionId() << 32
-        numbers: dict[bytes, int] = dict(wanted or {})
+        segment = TaskContext.get().partitionId() << 32
+        numbers: dict[bytes, int] = {}
         found, ids, lengths, starts, end = [], [], [], [], 0
 
         def segment_rows() -> Iterator[pa.RecordBatch]:
@@ -82,17 +82,13 @@ def index_positions(docs: DataFrame, terms: Broadcast | None = None, segment_wor
                 if end and end + len(words) > segment_words:
                     yield from segment_rows()
                     segment, end = segment + 1, 0
-                    numbers = dict(wanted or {})
+                    numbers = {}
                     found, ids, lengths, starts = [], [], [], []
-                if wanted is None:
-                    kinds = np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.int32, len(words))
-                    places = np.arange(len(words), dtype=np.int32)
-                else:
-                    kinds = np.fromiter((numbers.get(w, -1) for w in words), np.int32, len(words))
-                    places = np.flatnonzero(kinds >= 0).astype(np.int32)
-                    kinds = kinds[places]
-                if len(kinds):
-                    found.append((kinds, places + np.int32(end)))
+                for w in set(words) - numbers.keys():
+                    numbers[w] = len(numbers)
+                if words:
+                    kinds = np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
+                    found.append((kinds, np.arange(end, end + len(words), dtype=np.int32)))
                 ids.append(doc_id)
                 lengths.append(len(words))
                 starts.append(end)
@@ -245,27 +241,27 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     Null and empty texts have no words and match nothing.  Repeated document
     rows each give a row.  Items that share an id count as one; items without
-    an id are matched but not listed.  All items are looked up, in blocks of
-    about ``BLOCK_WORDS`` words; the index leaves out terms that no item has,
-    unless the items have over ``MOST_TERMS`` terms.
+    an id are matched but not listed.  The index holds every term of the
+    documents; all items are looked up in it, in blocks of about
+    ``BLOCK_WORDS`` words, each of which reads only its own terms.
     """
     spark = docs.sparkSession
     tests = saved(test_words(items), "test-words")
     total = tests.agg(F.sum(F.size("words"))).first()[0] or 0
-    terms = tests.select(F.explode("words").alias("w")).distinct().limit(MOST_TERMS + 1).collect()
-    wanted = spark.sparkContext.broadcast({bytes(r.w): k for k, r in enumerate(terms)}) if len(terms) <= MOST_TERMS else None
-    postings = saved(index_positions(docs, wanted), "postings")
-    frequency = saved(postings.filter("term is not null").groupBy("term").agg(F.sum(F.size("positions")).alias("n")), "term-counts")
+    postings = saved(index_positions(docs), "postings")
     blocks, found = -(-total // BLOCK_WORDS) or 1, []
     for k in range(blocks):
         part = tests.filter(F.pmod(F.xxhash64("item_id", "words"), F.lit(blocks)) == k)
-        rows, words = part.collect(), part.select(F.explode("words").alias("term")).distinct()
-        often = {bytes(r.term): r.n for r in frequency.join(words, "term").collect()}
+        rows, words = part.collect(), part.select(F.explode("words").alias("word")).distinct()
+        # A block's words are bounded; the row without a term lists a segment's documents.
+        words = F.broadcast(words.union(spark.createDataFrame([(None,)], "word binary")))
+        lists = saved(postings.join(words, F.col("term").eqNullSafe(F.col("word")), "left_semi"), "looked-up")
+        often = {bytes(r.term): r.n for r in lists.filter("term is not null").groupBy("term").agg(F.sum(F.size("positions")).alias("n")).collect()}
         vocabulary: dict[bytes, int] = {}
         items_ = [[vocabulary.setdefault(bytes(w), len(vocabulary)) for w in r.words] for r in rows]
         by_rarity = np.array([vocabulary[w] for w in sorted(vocabulary, key=lambda w: (often.get(w, 0), w))], np.int64)
         block = spark.sparkContext.broadcast(([r.item_id for r in rows], vocabulary, items_, *near_sets(items_, by_rarity)))
-        found.append(postings.groupBy("segment").applyInArrow(_search(block), MATCHES))
+        found.append(lists.groupBy("segment").applyInArrow(_search(block), MATCHES))
     matches = found[0]
     for more in found[1:]:
         matches = matches.unionAll(more)

@@ -109,42 +109,62 @@ def similarities(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def joining_links(ids: np.ndarray, components: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Near copies among documents of different components, as few links as join the same components.
 
-    By size, each set is counted against all larger ones that could be alike.
+    Each set outside the most frequent component is counted against all those
+    whose size lets them be alike.
     """
     order = np.argsort([len(s) for s in sets], kind="stable")
     ids, sets = ids[order], [sets[k] for k in order]
     groups = np.unique(components[order], return_inverse=True)[1]
+    outside = np.flatnonzero(groups != np.bincount(groups).argmax())
     sizes = np.array([len(s) for s in sets], np.int64)
     ends = np.cumsum(sizes)
     words = np.unique(np.concatenate(sets), return_inverse=True)[1]
     marks, links = np.zeros(words.max() + 1, np.int32), []
-    for k, (size, end) in enumerate(zip(sizes, ends)):
-        last = int(np.searchsorted(sizes, size * 100 // PERCENT, "right"))
-        if last <= k + 1 or (groups[k + 1:last] == groups[k]).all():
+    for k in outside:
+        size, end = sizes[k], ends[k]
+        first, last = np.searchsorted(sizes, -(-size * PERCENT // 100)), int(np.searchsorted(sizes, size * 100 // PERCENT, "right"))
+        if (groups[first:last] == groups[k]).all():
             continue
         own = words[end - size:end]
         marks[own] = 1
-        shared = np.add.reduceat(marks[words[end:ends[last - 1]]], ends[k:last - 1] - end)
+        begin = ends[first] - sizes[first]
+        shared = np.add.reduceat(marks[words[begin:ends[last - 1]]], ends[first:last] - sizes[first:last] - begin)
         marks[own] = 0
-        for other in k + 1 + np.flatnonzero(100 * shared >= PERCENT * (size + sizes[k + 1:last] - shared)):
+        for other in first + np.flatnonzero(100 * shared >= PERCENT * (size + sizes[first:last] - shared)):
             if groups[other] != groups[k]:
                 links.append((int(ids[k]), int(ids[other])))
                 groups[groups == groups[other]] = groups[k]
     return links
 
 
+def blocks_to_compare(rows: DataFrame) -> DataFrame:
+    """Which documents meet in which task: ``a``, ``low``, ``high``, ``b`` and ``component``.
+
+    ``rows`` has the members (``b``) of each head (``a``), their ``component``
+    and ``n_shingles``.  A head's largest component is already one, so its
+    blocks only meet those of the other members, of which there are few where
+    almost all are tied together.
+    """
+    need = F.ceil(F.greatest(F.sum("n") / BLOCK_ROWS, F.sum("shingles") / BLOCK_SHINGLES)).cast("int")
+    parts = rows.groupBy("a", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
+    largest = parts.groupBy("a").agg(F.max(F.struct("n", "component"))["component"].alias("largest"))
+    sizes = (parts.join(largest, "a").groupBy("a", "largest", (F.col("component") == F.col("largest")).alias("inner")).agg(need.alias("blocks"))
+             .groupBy("a", "largest").agg(F.sum(F.when(F.col("inner"), F.col("blocks"))).alias("inner"), F.sum(F.when(~F.col("inner"), F.col("blocks"))).alias("outer"))
+             .filter("outer > 0"))
+    inside, number = F.col("component") == F.col("largest"), F.xxhash64("b")
+    own = F.when(inside, F.pmod(number, "inner")).otherwise(F.col("inner") + F.pmod(number, "outer"))
+    met = F.sequence(F.when(inside, F.col("inner")).otherwise(0), F.col("inner") + F.col("outer") - 1)
+    return (rows.join(sizes, "a").withColumn("own", own).withColumn("other", F.explode(met))
+            .select("a", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "b", "component"))
+
+
 def links_within(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Links between different components among the ``members`` (``b``) of each head (``a``).
 
-    The members of a head are dealt to blocks of bounded size, and every two
-    blocks meet in a task, which returns only links that join components.
+    The members of a head are dealt to blocks of bounded size.  Two blocks that
+    meet in a task return only links that join components.
     """
-    rows = members.join(texts.select(F.col("doc_id").alias("b"), "n_shingles"), "b")
-    blocks = rows.groupBy("a").agg(F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"),
-                                   F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y").select("a", "blocks")
-    met = (rows.join(blocks, "a").withColumn("own", F.pmod(F.xxhash64("b"), "blocks").cast("int"))
-           .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-           .select("a", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "b", "component"))
+    met = blocks_to_compare(members.join(texts.select(F.col("doc_id").alias("b"), "n_shingles"), "b"))
 
     def compare(group: pa.Table) -> pa.Table:
         hashes = WordHashes()

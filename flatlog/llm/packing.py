@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatlog.llm.texts import CACHE_ENTRIES, saved, small_batches
@@ -219,9 +219,14 @@ def pack(pieces: DataFrame) -> DataFrame:
             .drop("part", "size_class", "nth", "before"))
 
 
-def training_sequences(packed: DataFrame, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its ``ids`` (little-endian 32-bit), padded, and its ``documents`` in order."""
-    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "start", "length", "ids")))
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None, pad_id: int = 0) -> DataFrame:
+    """One row per sequence: its ``ids`` (little-endian 32-bit), padded, and its ``documents`` in order.
+
+    Each of ``documents`` is a piece: ``offset`` in the sequence, ``doc_id``,
+    ``start`` in the document's ids, ``length``, and the document's ``doc_tokens``.
+    """
+    packed = pack(saved(cut_into_pieces(docs, tokenizer_dir), "pieces"))
+    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "start", "length", "doc_tokens", "ids")))
     joined = F.aggregate("parts", F.lit(b""), lambda ids, p: F.concat(ids, p["ids"]))
     padding = F.lit(array("I", [pad_id]).tobytes())
     return packed.groupBy("sequence_id").agg(parts.alias("parts")).select(
@@ -229,12 +234,16 @@ def training_sequences(packed: DataFrame, pad_id: int = 0) -> DataFrame:
         F.transform("parts", lambda p: p.dropFields("ids")).alias("documents"))
 
 
+def sequence_pieces(sequences: DataFrame) -> DataFrame:
+    """The pieces of documents in training sequences, with their token ids read from there and a checksum of them."""
+    pieces = sequences.select("sequence_id", F.col("ids").alias("all"), F.explode("documents").alias("p"))
+    ids = F.substring("all", 4 * F.col("p.offset").cast("int") + 1, 4 * F.col("p.length").cast("int"))
+    return pieces.select("p.doc_id", "p.start", "p.length", F.crc32(ids).alias("ids_crc32"), "p.doc_tokens", "sequence_id", "p.offset", ids.alias("ids"))
+
+
 def packed_digest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document went, with a checksum of its token ids."""
-    checksum: Column = F.crc32("ids")
-    pieces = saved(cut_into_pieces(docs, tokenizer_dir), "pieces")
-    return pack(pieces.withColumn("ids_crc32", checksum).drop("ids")).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    """Where each piece of each document went, with a checksum of its token ids in the sequence."""
+    return sequence_pieces(training_sequences(docs, tokenizer_dir)).drop("ids")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

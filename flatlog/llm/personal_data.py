@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -74,7 +76,7 @@ def base_spans(text: str) -> list[Span]:
     """The spans of fixed formats by kind, then start; offsets in characters."""
     found = list(_emails(text))
     if _DIGIT.search(text):
-        found += [("ip", m.start(), m.end()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+        found += [("ip", m.start(), m.end()) for m in _IP.finditer(text) if all(len(p) <= 3 and int(p or 0) <= 255 for p in (x.lstrip("0") for x in m[0].split(".")))]
         for m in _CARD.finditer(text):
             digits = m[0].replace(" ", "").replace("-", "")
             if 16 <= len(digits) <= 19 and _luhn(digits):
@@ -90,17 +92,15 @@ def candidates(text: str, taken: list[Span]) -> Iterator[tuple[Span, int]]:
     """
     if not _DIGIT.search(text):
         return
-    busy = sorted((start, end) for _, start, end in taken)
     spans = [("secret", m.start(), m.end()) for m in _SECRET.finditer(text) if _DIGIT.search(m[0])]
-    busy = sorted(busy + [(s, e) for _, s, e in spans])
-    starts = [s for s, _ in busy]
-    for m in _NUMBER.finditer(text):
-        at = int(np.searchsorted(starts, m.end())) - 1
-        if at < 0 or all(e <= m.start() for _, e in busy[max(0, at - 1):at + 1]):
-            spans.append(("number", m.start(), m.end()))
+    busy = sorted({(start, end) for _, start, end in taken + spans})
+    starts, reach = [start for start, _ in busy], list(accumulate((end for _, end in busy), max))
+    spans += [("number", m.start(), m.end()) for m in _NUMBER.finditer(text)]
     for kind, start, end in spans:
-        if any(s < end and start < e and (s, e) != (start, end) for s, e in busy):
-            continue
+        at = bisect_left(busy, (start, end))
+        itself = busy[at:at + 1] == [(start, end)]
+        if at and reach[at - 1] > start or bisect_left(starts, end) > at + itself:
+            continue  # it overlaps another one
         value, before, after = text[start:end], text[max(0, start - 24):start], text[end:end + 2]
         shape = 2 if _GROUPED.fullmatch(value) or _HEX.fullmatch(value) else 1 if kind == "secret" and not re.search("[0-9].*[A-Za-z].*[0-9]", value) else 0
         named = 2 if _PERSONAL.search(before) else 1 if _OTHER.search(before) else 0

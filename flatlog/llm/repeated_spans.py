@@ -27,7 +27,7 @@ PASSAGE_WORDS = 30
 _END = re.compile(rb"[.!?][^\w\s\x80-\xff]*\s+|\n\s*")
 _FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
-SPANS = "doc_id long, first int, last int, hash long, other int"
+SPANS = "doc_id long, version long, first int, last int, hash long, other int"
 
 
 def sentence_ends(text: bytes) -> np.ndarray:
@@ -66,29 +66,33 @@ def passages(text: bytes, least: int = PASSAGE_WORDS) -> tuple[np.ndarray, np.nd
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``repeats``: runs of sentences (``first``, ``last``) that occur earlier in the collection.
+    """``doc_id``, ``version`` and ``repeats``: runs of sentences (``first``, ``last``) that occur earlier in the collection.
 
     Earlier means in a document of a smaller id, or further up in the same one.
+    Of texts with one id, or without any, that of the smaller ``version`` (a
+    hash of the text) is earlier.
     """
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, most=2 << 20):
             found = [passages(t or b"") for t in text_bytes(batch["text"])]
-            ids = np.repeat(batch["doc_id"].to_numpy(), [len(f[0]) for f in found])
+            rows = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
             columns = [np.concatenate(c) for c in zip(*found)] if found else [[]] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(ids), *(pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int32(), pa.int64(), pa.int32())))],
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(rows), batch["version"].take(rows), *(pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int32(), pa.int64(), pa.int32())))],
                                              [x.split()[0] for x in SPANS.split(", ")])
 
-    spans = saved(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(split, SPANS), "spans")
-    origin = saved(spans.groupBy("hash", "other").agg(F.min(F.struct("doc_id", "first")).alias("origin"), F.count("*").alias("n"))
+    spans = saved(docs.select("doc_id", "version", "text").mapInArrow(split, SPANS), "spans")
+    origin = saved(spans.groupBy("hash", "other").agg(F.min(F.struct("doc_id", "version", "first")).alias("origin"), F.count("*").alias("n"))
                    .filter("n > 1").drop("n"), "origins")
-    return (spans.join(origin, ["hash", "other"]).filter(F.struct("doc_id", "first") != F.col("origin"))
-            .groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("repeats")))
+    return (spans.join(origin, ["hash", "other"]).filter(~F.struct("doc_id", "version", "first").eqNullSafe(F.col("origin")))
+            .groupBy("doc_id", "version").agg(F.collect_set(F.struct("first", "last")).alias("repeats")))
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Per document row: ``text`` without repeated passages, ``n_sentences``, ``n_removed`` and ``changed``.
 
     Documents without repeats keep their texts as they are, null ones included.
+    Rows equal in id and text count as one document and get the same result; a
+    document without an id comes before all others.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -105,8 +109,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.binary()).cast(pa.string()), pa.array(sizes, pa.int64()), pa.array(gone, pa.int64())],
                                              ["doc_id", "text", "n_sentences", "n_removed"])
 
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    return (docs.join(repeated_passages(docs), "doc_id", "left").select("doc_id", "text", "repeats")
+    docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("version"))
+    found = repeated_passages(docs).toDF("id", "hash", "repeats")
+    return (docs.join(found, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("hash")), "left").select("doc_id", "text", "repeats")
             .mapInArrow(cut, "doc_id long, text string, n_sentences long, n_removed long").withColumn("changed", F.col("n_removed") > 0))
 
 
