@@ -84,8 +84,8 @@ def index_positions(docs: DataFrame, segment_words: int = SEGMENT_WORDS) -> Data
                     segment, end = segment + 1, 0
                     numbers = {}
                     found, ids, lengths, starts = [], [], [], []
-                for w in set(words) - numbers.keys():
-                    numbers[w] = len(numbers)
+                for w in set(words):
+                    numbers.setdefault(w, len(numbers))
                 if words:
                     kinds = np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
                     found.append((kinds, np.arange(end, end + len(words), dtype=np.int32)))
