@@ -160,6 +160,25 @@ def mask_headers(config: dict[str, Rules], service: str = "service", headers: st
     return _by_service(config, F.col(service), masked)
 
 
+def _ruled(node: Node, path: str = "$") -> list[tuple[str, Rule]]:
+    """Every place with a rule of its own, by path."""
+    below = [x for name, child in node.below.items() for x in _ruled(child, path + ("[*]" if name == "*" else f".{name}"))]
+    return [(path, node.rule), *below] if node.rule else below
+
+
+def field_action(config: dict[str, Rules], service: str = "service", path: str = "field_path") -> Column:
+    """The strongest action that reaches the field at ``path``, on itself or on what holds it; null if none does."""
+    field = F.col(path)
+
+    def strength(rules: Rules) -> Column:
+        found = [F.when((field == p) | field.startswith(f"{p}.") | field.startswith(f"{p}["), ACTION_RANK[r.action]) for p, r in _ruled(rules.payload)]
+        found += [F.when(field == f"headers.{name}", ACTION_RANK[r.action]) for name, r in rules.headers.items()]
+        return F.array_max(F.array(F.lit(None).cast("int"), *found))
+
+    names = F.array(*[F.lit(a) for a in sorted(ACTION_RANK, key=ACTION_RANK.get)])
+    return F.get(names, _by_service(config, F.col(service), strength) - 1)
+
+
 def _texts_at(value: Column, path: tuple[str, ...]) -> Column:
     """The texts of all values on a path, in order; null for one that is absent."""
     if not path:

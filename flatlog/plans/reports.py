@@ -15,7 +15,9 @@ from pyspark.sql import types as T
 
 from flatlog.functions.json import body_failure, finish, is_json_object, parse_json, read_typed
 from flatlog.functions.scalars import unix_millis, utc_date
+from flatlog.operators.masking import field_action, load_rules
 from flatlog.operators.normalize import derive_table, needed_schema, parse_messages
+from flatlog.operators.places import value_places
 from flatlog.plans import entities
 from flatlog.plans.services import harvest, services
 from flatlog.settings import fresh_dir
@@ -50,6 +52,28 @@ def daily_volume_by_endpoint(spark: SparkSession, root: str) -> DataFrame:
     return matched.groupBy("route_id", "dt").agg(F.count_distinct("record_id").alias("messages"))
 
 
+def discover_body_schemas(spark: SparkSession, root: str) -> DataFrame:
+    """Every path and type found in the bodies of each configured endpoint, with the messages and days that have it."""
+    logs = read_logs(spark, root).select(_matching_routes(spark, root).alias("routes"), "record_id", "dt", "body")
+    found = value_places(logs.filter("size(routes) > 0 and body is not null"), "body")
+    return found.select(F.explode("routes").alias("route_id"), "path", "value_type", "record_id", "dt").groupBy("route_id", "path", "value_type").agg(
+        F.count_distinct("record_id").alias("messages"), F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"))
+
+
+def masking_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Every field of raw payloads and headers by service, the records that hold it, and what masking does to it.
+
+    A field that no rule reaches has a null action.
+    """
+    raw = read_table(spark, root, "gateway_raw")
+    fields = (value_places(raw.select("service", "record_id", "payload"), "payload").filter("value_type not in ('object', 'array', 'null')")
+              .select("service", F.col("path").alias("field_path"), "record_id"))
+    header = raw.select("service", F.explode("headers").alias("header"), "record_id").filter("header.name is not null and header.value is not null")
+    fields = fields.union(header.select("service", F.concat(F.lit("headers."), F.lower("header.name")), "record_id"))
+    action = field_action(load_rules(read_table(spark, root, "mask_rules")))
+    return fields.groupBy("service", "field_path").agg(F.count_distinct("record_id").alias("records")).withColumn("action", action)
+
+
 def parse_failure_counts(spark: SparkSession, root: str) -> DataFrame:
     """Messages with a body per dataset and day, and how many fail to parse."""
     logs = (read_logs(spark, root).filter(F.col("body").isNotNull()).select(

@@ -97,6 +97,15 @@ FEE_INVOICES = TableSpec(
     inherited=("goalId",),
 )
 
+#: Accounts for which a call wants no recommendations, by goal.
+EXCLUDED_ACCOUNTS = TableSpec(
+    "excluded_accounts",
+    levels=(GOAL, Level("excluded", "goal.configuration.accountIdsExcludedFromRecommendations")),
+    columns=(Out("goalId", "goal.goalId"), Out("accountId", "excluded")),
+    gate="accountId",
+    envelope=("correlationId",),
+)
+
 GOALS = TableSpec(
     "goals_resp",
     levels=(GOAL,),
