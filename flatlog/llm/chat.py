@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 #: Tokens of a window, and of the turns it may repeat from the one before.
 WINDOW_TOKENS, HISTORY_TOKENS = 2048, 256
+#: Windows of a conversation that are filled together.
+STRETCH_WINDOWS = 64
 
 # A turn is written as <|role|>, a line break, its text, </s> and a line break.
 # Inside roles and texts, control strings get a backslash after their first
@@ -38,6 +40,27 @@ def token_estimate(text: Column) -> Column:
     return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]{1,4}|[^\s\p{L}\p{N}]"))
 
 
+def _filled(rows: DataFrame, window_tokens: int, history_tokens: int) -> DataFrame:
+    """``rows`` with the ``window`` of its ``stretch`` that each turn is new in.
+
+    A window takes turns until the next would exceed what the repeated turns
+    leave of its budget.  Stretches of ``STRETCH_WINDOWS`` windows are filled
+    on their own, so that no row holds more of a long conversation.
+    """
+    turn = ["place", "role", "text", "tokens", "until"]
+    stretches = (rows.withColumn("stretch", F.floor((F.col("until") - 1) / (STRETCH_WINDOWS * window_tokens)))
+                 .groupBy("conv_id", "stretch").agg(F.first("system").alias("system"), F.array_sort(F.collect_list(F.struct(*turn))).alias("turns")))
+    room = F.greatest(window_tokens - history_tokens - F.coalesce("system", F.lit(0)), F.lit(1)).cast("long")
+    start = F.col("turns")[0]["until"] - F.col("turns")[0]["tokens"]
+    begin = F.struct(F.when(start == 0, F.lit(window_tokens).cast("long")).otherwise(start + room).alias("end"), F.array().cast("array<int>").alias("starts"))
+    full = lambda s, t: F.when(t["until"] > s["end"], F.struct(
+        (t["until"] - t["tokens"] + room).alias("end"), F.concat(s["starts"], F.array(t["place"])).alias("starts"))).otherwise(s)
+    starts = F.aggregate(F.transform("turns", lambda t: F.struct(t["place"].alias("place"), t["tokens"].cast("long").alias("tokens"), t["until"].alias("until"))),
+                         begin, full, lambda s: s["starts"])
+    return (stretches.withColumn("starts", starts).select("conv_id", "stretch", "system", "starts", F.inline("turns"))
+            .withColumn("window", F.size(F.filter("starts", lambda s: s <= F.col("place")))).drop("starts"))
+
+
 def format_windows(turns: DataFrame, window_tokens: int = WINDOW_TOKENS, history_tokens: int = HISTORY_TOKENS) -> DataFrame:
     """One row per window: ``conv_id``, ``part`` (from 1), ``text``, ``repeated`` and ``loss``.
 
@@ -47,19 +70,21 @@ def format_windows(turns: DataFrame, window_tokens: int = WINDOW_TOKENS, history
 
     Turns are taken by ``turn``, ties by role and text; repeated rows are
     turns of their own.  Null roles and texts are empty.  No turn is ever cut:
-    one that is longer than a window makes that window longer.
+    one that is longer than a window makes that window longer.  A system turn
+    that would leave next to no room for others is not repeated.
     """
     own = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    stretch = max(1, (window_tokens - history_tokens) // 2)
+    first = F.first(F.when(F.col("role") == "system", F.col("tokens"))).over(own)
     rows = (turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
             .withColumn("place", F.row_number().over(own)).withColumn("tokens", token_estimate(F.col("text")) + 4)
             .withColumn("until", F.sum("tokens").over(own.rowsBetween(Window.unboundedPreceding, 0)))
-            .withColumn("bin", F.floor((F.col("until") - 1) / stretch))
-            .withColumn("part", F.dense_rank().over(Window.partitionBy("conv_id").orderBy("bin")))
+            .withColumn("system", F.when(first <= window_tokens - 2 * history_tokens, first)))
+    rows = (_filled(rows, window_tokens, history_tokens)
+            .withColumn("part", F.dense_rank().over(Window.partitionBy("conv_id").orderBy("stretch", "window")))
             .withColumn("parts", F.max("part").over(Window.partitionBy("conv_id")))
             .withColumn("left", F.max("until").over(Window.partitionBy("conv_id", "part")) - F.col("until") + F.col("tokens")))
     later = (F.when(F.col("part") == F.col("parts"), F.array().cast("array<int>"))
-             .when((F.col("place") == 1) & (F.col("role") == "system"), F.sequence(F.col("part") + 1, F.col("parts")))
+             .when((F.col("place") == 1) & F.col("system").isNotNull(), F.sequence(F.col("part") + 1, F.col("parts")))
              .when(F.col("left") <= history_tokens, F.array(F.col("part") + 1)).otherwise(F.array().cast("array<int>")))
     head = F.concat(F.lit(_OPEN), escaped(F.col("role")), F.lit(_TEXT))
     placed = (rows.withColumn("in", F.explode(F.concat(F.array("part"), later)))
