@@ -42,18 +42,27 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
+#: What a vector needs to be linked with others.
+USABLE = ("label is not null and size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
+          " and exists(embedding, x -> x != 0)")
+
+
 def unit_vectors(vectors: DataFrame) -> DataFrame:
     """One row per distinct usable vector and label: smallest id, how many have it, and its unit ``vector``.
 
     Vectors that are null, zero, or hold null or non-finite numbers are left
-    out, as are those without a label.
+    out, as are those without a label.  Vectors of different lengths get
+    different labels, and zeros up to the greatest length.
     """
-    usable = F.expr("label is not null and size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
-                    " and exists(embedding, x -> x != 0)")
-    length = F.sqrt(F.aggregate("exact", F.lit(0.0), lambda s, x: s + x * x))
-    return (vectors.filter(usable).groupBy("label", F.col("embedding").cast("array<double>").alias("exact"))
-            .agg(F.min("vec_id").alias("id"), F.count("*").alias("n"))
-            .withColumn("length", length).select("label", "id", "n", F.transform("exact", lambda x: x / F.col("length")).alias("vector")))
+    distinct = vectors.filter(USABLE).groupBy("label", F.col("embedding").alias("exact")).agg(F.min("vec_id").alias("id"), F.count("*").alias("n"))
+    longest = vectors.filter(USABLE).agg(F.max(F.size("embedding"))).first()[0] or 0
+    # dividing by the greatest number first keeps the squares of very small and very large ones in range
+    greatest = F.array_max(F.transform("exact", F.abs))
+    length = F.sqrt(F.aggregate("scaled", F.lit(0.0), lambda s, x: s + x * x))
+    padded = F.concat(F.transform("scaled", lambda x: x / F.col("length")), F.array_repeat(F.lit(0.0), longest - F.size("scaled")))
+    label = F.when(F.size("exact") == longest, F.col("label")).otherwise(F.xxhash64("label", F.size("exact")))
+    return (distinct.withColumn("greatest", greatest).withColumn("scaled", F.transform("exact", lambda x: x / F.col("greatest")))
+            .withColumn("length", length).select(label.alias("label"), "id", "n", padded.alias("vector")))
 
 
 def spanning_links(linked: np.ndarray) -> tuple[list[int], list[int]]:
@@ -219,14 +228,16 @@ def recall(audit: list[tuple[int, int]], counts: DataFrame) -> float:
 
 
 def link_embeddings(vectors: DataFrame) -> DataFrame:
-    """Per row: ``n_links``, ``component_id`` (smallest id reachable) and ``kept``.
+    """Per vector: ``n_links``, ``component_id`` (smallest id reachable) and ``kept``.
 
+    Rows that repeat an id are one vector; if they differ, the smallest counts.
     Only vectors of the same label are linked.  Equal vectors are linked
     without a search.  Vectors without a label or direction link with nothing.
     The search ends when no groups merge any more and the audited share of
     links is found; it fails if that share stays too low.
     """
-    vectors = vectors.select(F.col("vec_id").cast("long"), "embedding", F.col("label").cast("long"))
+    one = F.min(F.struct(F.col("label").cast("long").alias("label"), F.col("embedding").cast("array<double>").alias("embedding"))).alias("one")
+    vectors = saved(vectors.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(one).select("vec_id", "one.*"), "vectors")
     units = saved(unit_vectors(vectors), "units")
     audit = audited_links(units)
     graph, joined, share, idle = None, None, -1.0, 0
@@ -244,11 +255,10 @@ def link_embeddings(vectors: DataFrame) -> DataFrame:
         idle = idle + 1 if joined == before and share <= last else 0
         if idle == IDLE_SEARCHES:
             raise RuntimeError(f"only {share:.2%} of the audited links were found, and further searches find no more")
-    exact = F.col("embedding").cast("array<double>")
-    found = (vectors.select("vec_id", "label", exact.alias("exact")).join(
-        vectors.groupBy("label", exact.alias("exact")).agg(F.min("vec_id").alias("id")), ["label", "exact"])
-        .join(units.select("id", "n"), "id").join(counts, "id", "left").join(groups.withColumnRenamed("node", "id"), "id", "left")
-        .select("vec_id", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")))
+    usable = vectors.filter(USABLE)
+    found = (usable.join(usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("id")), ["label", "embedding"])
+             .join(units.select("id", "n"), "id").join(counts, "id", "left").join(groups.withColumnRenamed("node", "id"), "id", "left")
+             .select("vec_id", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")))
     return (vectors.select("vec_id").join(found, "vec_id", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
             .withColumn("kept", F.col("vec_id") == F.col("component_id")))
