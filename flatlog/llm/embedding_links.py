@@ -57,12 +57,11 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
     distinct = vectors.filter(USABLE).groupBy("label", F.col("embedding").alias("exact")).agg(F.min("vec_id").alias("id"), F.count("*").alias("n"))
     longest = vectors.filter(USABLE).agg(F.max(F.size("embedding"))).first()[0] or 0
     # dividing by the greatest number first keeps the squares of very small and very large ones in range
-    greatest = F.array_max(F.transform("exact", F.abs))
-    length = F.sqrt(F.aggregate("scaled", F.lit(0.0), lambda s, x: s + x * x))
-    padded = F.concat(F.transform("scaled", lambda x: x / F.col("length")), F.array_repeat(F.lit(0.0), longest - F.size("scaled")))
+    divided = lambda v, by: F.transform(F.array(by), lambda d: F.transform(v, lambda x: x / d))[0]
+    scaled = divided(F.col("exact"), F.array_max(F.transform("exact", F.abs)))
+    unit = F.transform(F.array(scaled), lambda v: divided(v, F.sqrt(F.aggregate(v, F.lit(0.0), lambda s, x: s + x * x))))[0]
     label = F.when(F.size("exact") == longest, F.col("label")).otherwise(F.xxhash64("label", F.size("exact")))
-    return (distinct.withColumn("greatest", greatest).withColumn("scaled", F.transform("exact", lambda x: x / F.col("greatest")))
-            .withColumn("length", length).select(label.alias("label"), "id", "n", padded.alias("vector")))
+    return distinct.select(label.alias("label"), "id", "n", F.concat(unit, F.array_repeat(F.lit(0.0), longest - F.size("exact"))).alias("vector"))
 
 
 def spanning_links(linked: np.ndarray) -> tuple[list[int], list[int]]:
