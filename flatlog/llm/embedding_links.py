@@ -5,9 +5,10 @@ along random directions.  NN-descent then compares every vector with the
 neighbours of its neighbours and keeps the closest.  Links that tie what was
 compared together stay too, however many closer neighbours a vector has.
 Vectors whose whole list passes the threshold are saturated: their lists grow
-to everything in their dense region, compared block by block.  A sample is
-compared with all vectors to audit the recall, and the search goes on while
-that is too low or groups still merge.
+to everything in their dense region, compared block by block.  To audit the
+recall, a fixed number of slightly changed copies is searched along with the
+vectors, whatever their number, and the search goes on while too few of them
+are linked with their originals or groups still merge.
 """
 
 from __future__ import annotations
@@ -28,8 +29,9 @@ from flatlog.sources.logs import read_table
 THRESHOLD = 0.98
 #: Neighbours kept per vector, vectors compared at once along a direction, and orders tried per search.
 NEIGHBOURS, BLOCK, ORDERS = 8, 256, 6
-#: Vectors audited at once, how many with links an audit needs, and the share of their links that must be found.
-AUDIT, AUDIT_LINKED, RECALL = 8192, 1000, 0.995
+#: Changed copies that audit a search, their cosine with the originals, and the share that must be found.
+#: Links this close to the threshold are the hardest to find, so that share is a lower bound for all links.
+COPIES, COPY_COSINE, RECALL = 1000, THRESHOLD + 0.001, 0.98
 #: Searches in a row without any progress after which the search fails.
 IDLE_SEARCHES = 4
 
@@ -79,11 +81,12 @@ def spanning_links(linked: np.ndarray) -> tuple[list[int], list[int]]:
     return a, b
 
 
-def _orders(units: DataFrame, seed: int) -> DataFrame:
+def _orders(units: DataFrame, seed: int, first: int) -> DataFrame:
     """Edges from comparing vectors that are next to each other in one random order.
 
     Vectors are ordered by the signs of random projections, so those in a
-    block are on the same side of most random planes.
+    block are on the same side of most random planes.  No edge leads to an id
+    below ``first``: copies find vectors, but no vector finds a copy.
     """
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,11 +102,11 @@ def _orders(units: DataFrame, seed: int) -> DataFrame:
             for start in range(0, max(1, len(ids) - BLOCK // 2), BLOCK // 2):
                 part = slice(start, start + BLOCK)
                 near = rows[part] @ rows[part].T
-                near[(labels[part][:, None] != labels[part]) | np.eye(len(near), dtype=bool)] = -2
+                near[(labels[part][:, None] != labels[part]) | np.eye(len(near), dtype=bool) | (ids[part] < first)] = -2
                 best = np.argsort(-near, axis=1)[:, :NEIGHBOURS]
                 a, k = np.repeat(np.arange(len(near)), best.shape[1]), best.ravel()
                 keep = near[a, k] > -2
-                x, y = spanning_links(near >= THRESHOLD)
+                x, y = spanning_links(np.minimum(near, near.T) >= THRESHOLD)
                 a, k, joins = np.append(a[keep], x).astype(int), np.append(k[keep], y).astype(int), np.repeat([False, True], [keep.sum(), len(x)])
                 yield pa.RecordBatch.from_arrays([pa.array(ids[part][a]), pa.array(ids[part][k]), pa.array(near[a, k]), pa.array(joins)], ["a", "b", "cosine", "joins"])
 
@@ -179,51 +182,35 @@ def count_links(units: DataFrame, graph: DataFrame) -> tuple[DataFrame, DataFram
     return saved(counts, "counts"), groups
 
 
-def audited_links(units: DataFrame) -> list[tuple[int, int]]:
-    """Vectors of a sample that have links, by ``id``, and the number of all their links.
+def changed_copies(units: DataFrame) -> DataFrame:
+    """Copies of up to ``COPIES`` vectors, changed as much as a link allows, with the ``origin`` of each.
 
-    Each part of the sample is compared with all vectors of its labels.  Parts
-    are added until ``AUDIT_LINKED`` vectors with links are found, or until the
-    sample is the whole table.
+    Their ids count down from the smallest id of ``units``.
     """
-    parts, out = -(-units.count() // AUDIT), []
-    for part in range(parts):
-        chosen = units.filter(F.pmod(F.xxhash64("id"), F.lit(parts)) == part).select("label", "id", "vector").toArrow()
-        by_label = {}
-        for label in np.unique(chosen["label"].to_numpy()):
-            own = chosen.filter(pa.array(chosen["label"].to_numpy() == label))
-            by_label[label] = own["id"].to_numpy(), _matrix(own["vector"])
-        shared = units.sparkSession.sparkContext.broadcast(by_label)
-
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = {label: np.zeros(len(ids), np.int64) for label, (ids, _) in shared.value.items()}
-            for batch in batches:
-                labels, others, n = batch["label"].to_numpy(zero_copy_only=False), batch["id"].to_numpy(), batch["n"].to_numpy()
-                vectors = _matrix(batch["vector"])
-                for label in np.intersect1d(labels, list(total)):
-                    ids, rows = shared.value[label]
-                    here = np.flatnonzero(labels == label)
-                    for k in range(0, len(here), BLOCK):
-                        at = here[k:k + BLOCK]
-                        total[label] += ((rows @ vectors[at].T >= THRESHOLD) & (ids[:, None] != others[at])) @ n[at]
-            for label, links in total.items():
-                yield pa.RecordBatch.from_arrays([pa.array(shared.value[label][0]), pa.array(links)], ["id", "links"]).filter(pa.array(links > 0))
-
-        found = units.select("label", "id", "n", "vector").mapInArrow(compare, "id long, links long")
-        out += [(r.id, r.links) for r in found.groupBy("id").agg(F.sum("links").alias("links")).collect()]
-        shared.destroy()
-        if len(out) >= AUDIT_LINKED:
-            break
-    return out
-
-
-def recall(audit: list[tuple[int, int]], counts: DataFrame) -> float:
-    """The share of the audited links that ``counts`` has; 1 if there are none in the whole table."""
-    if not audit:
-        return 1.0
-    there = counts.sparkSession.createDataFrame(audit, "id long, there long")
-    found = there.join(counts, "id", "left").agg(F.sum(F.least("there", F.coalesce("links", F.lit(0)))).alias("found"), F.sum("there").alias("there")).first()
-    return found.found / found.there
+    chosen = units.orderBy(F.xxhash64("id"), "id").limit(COPIES).select("label", "id", "vector").toArrow()
+    if not len(chosen):
+        return units.select("*", F.col("id").alias("origin"))
+    rows, first = _matrix(chosen["vector"]), units.agg(F.min("id")).first()[0]
+    change = np.random.default_rng(0).normal(size=rows.shape)
+    change -= np.einsum("ij,ij->i", change, rows)[:, None] * rows
+    change /= np.maximum(np.linalg.norm(change, axis=1), 1e-9)[:, None]
+    copies = COPY_COSINE * rows + np.sqrt(1 - COPY_COSINE ** 2) * change
+    copies /= np.linalg.norm(copies, axis=1)[:, None]
+    table = pa.table({"label": chosen["label"], "id": first - 1 - np.arange(len(rows)), "n": np.ones(len(rows), np.int64),
+                      "vector": list_array(list(copies), pa.float64()), "origin": chosen["id"]})
+    return units.sparkSession.createDataFrame(table)
+
+
+def recall(graph: DataFrame, copies: DataFrame) -> float:
+    """The share of ``copies`` that ``graph`` links with their originals; 1 if there are none.
+
+    A copy with a full list of links counts as found: its dense region is
+    compared as a whole.
+    """
+    links = graph.filter(F.col("cosine") >= THRESHOLD).select(F.col("a").alias("id"), "b")
+    found = links.join(copies.select("id", "origin"), "id").groupBy("id").agg(F.max(F.col("b") == F.col("origin")).alias("own"), F.count("*").alias("links"))
+    there = copies.count()
+    return found.filter(F.col("own") | (F.col("links") >= NEIGHBOURS)).count() / there if there else 1.0
 
 
 def link_embeddings(vectors: DataFrame) -> DataFrame:
@@ -232,28 +219,30 @@ def link_embeddings(vectors: DataFrame) -> DataFrame:
     Rows that repeat an id are one vector; if they differ, the smallest counts.
     Only vectors of the same label are linked.  Equal vectors are linked
     without a search.  Vectors without a label or direction link with nothing.
-    The search ends when no groups merge any more and the audited share of
-    links is found; it fails if that share stays too low.
+    The search ends when no groups merge any more and enough changed copies
+    are linked with their originals; it fails if their share stays too low.
     """
     one = F.min(F.struct(F.col("label").cast("long").alias("label"), F.col("embedding").cast("array<double>").alias("embedding"))).alias("one")
     vectors = saved(vectors.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(one).select("vec_id", "one.*"), "vectors")
     units = saved(unit_vectors(vectors), "units")
-    audit = audited_links(units)
+    copies = saved(changed_copies(units), "copies")
+    first = units.agg(F.min("id")).first()[0] or 0
+    searched = units.union(copies.select(units.columns))
     graph, joined, share, idle = None, None, -1.0, 0
     for search in count():
         for k in range(ORDERS):
-            edges = _orders(units, search * ORDERS + k)
+            edges = _orders(searched, search * ORDERS + k, first)
             graph = edges if graph is None else graph.select(edges.columns).union(edges)
         graph = saved(_closest(graph), "graph")
-        graph = saved(descend(graph, units), "graph")
-        counts, groups = count_links(units, graph)
+        graph = saved(descend(graph, searched), "graph")
+        counts, groups = count_links(units, graph.filter(F.col("a") >= first))
         before, joined = joined, groups.filter("node != component").count()  # one more for each merger
-        last, share = share, recall(audit, counts)
+        last, share = share, recall(graph, copies)
         if joined in (0, before) and share >= RECALL:
             break
         idle = idle + 1 if joined == before and share <= last else 0
         if idle == IDLE_SEARCHES:
-            raise RuntimeError(f"only {share:.2%} of the audited links were found, and further searches find no more")
+            raise RuntimeError(f"only {share:.2%} of the changed copies were found, and further searches find no more")
     usable = vectors.filter(USABLE)
     found = (usable.join(usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("id")), ["label", "embedding"])
              .join(units.select("id", "n"), "id").join(counts, "id", "left").join(groups.withColumnRenamed("node", "id"), "id", "left")
