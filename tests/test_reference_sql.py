@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from flatlog.plans import backfill, reports, staging, views
+from flatlog.streaming import calls
 from tests.conftest import data_dir
 from tests.sqlcheck import duckdb_rows, spark_multiset
 
@@ -21,6 +22,7 @@ CASES = {
     "daily_volume_by_endpoint": (reports.daily_volume_by_endpoint, reports.DAILY_VOLUME_BY_ENDPOINT_SQL),
     "late_arrival_report": (reports.late_arrival_report, reports.LATE_ARRIVAL_REPORT_SQL),
     "pair_request_response": (reports.pair_request_response, reports.PAIR_REQUEST_RESPONSE_SQL),
+    "stream_unanswered_calls": (calls.stream_unanswered_calls, calls.UNANSWERED_CALLS_SQL),
     "validate_envelopes": (reports.validate_envelopes, reports.VALIDATE_ENVELOPES_SQL),
     "backfill_batches": (backfill.profile_backfill_batches, backfill.PROFILE_BATCHES_SQL),
     "restart_backfill": (backfill.restart_backfill, backfill.RESTART_DAYS_SQL),
