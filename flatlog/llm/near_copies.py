@@ -4,7 +4,8 @@ Two documents are linked when their sets of five-word shingles are at least
 75 % alike (intersection over union).  Candidates come from MinHash tables
 with tensored keys: two small collections of part keys are computed per
 document, and each table's key is one part of either collection, so 32 parts
-serve 256 tables.  Every candidate is confirmed on the full sets.
+serve 256 tables.  Candidates are sorted out by the minhashes that two documents
+have in common, and every one that is left is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -27,11 +28,15 @@ PERCENT = 75
 #: Part keys in each of the two collections, and minhashes in a part key.
 #: A pair at 75 % is missed with probability 3e-4, one at 80 % with 2e-5.
 PARTS, PART_HASHES = 16, 3
+#: Common minhashes, of all, below which two documents are not compared; a pair at 75 % has fewer with probability 3e-6.
+COMMON_HASHES = 52
+#: Documents that share most keys with a document and are compared with it first.
+FIRST_HEADS = 3
 #: Documents and shingles in one of the blocks that are compared with each other.
 BLOCK_ROWS, BLOCK_SHINGLES = 1_000, 1_000_000
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
-SKETCH = "doc_id long, n_shingles long, digest binary, parts array<long>"
+SKETCH = "doc_id long, n_shingles long, digest binary, parts array<long>, signature binary"
 
 
 def shingle_set(text: bytes, hashes: WordHashes) -> np.ndarray:
@@ -53,22 +58,24 @@ def _mixers() -> tuple[np.ndarray, np.ndarray]:
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """Per document: size and digest of its shingle set, and its part keys (first collection, then second)."""
+    """Per document: size and digest of its shingle set, its part keys (first collection, then second) and a byte of each minhash."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, (salts, factors) = WordHashes(), _mixers()
         for batch in small_batches(batches, most=1 << 20):
             sets = [shingle_set(t or b"", hashes) for t in text_bytes(batch["text"])]
             sizes = np.array([len(s) for s in sets], np.int64)
             full = np.flatnonzero(sizes)
-            parts = np.zeros((len(sets), 2 * PARTS), np.uint64)
+            parts, signatures = np.zeros((len(sets), 2 * PARTS), np.uint64), np.zeros((len(sets), 2 * PARTS * PART_HASHES), np.uint8)
             if len(full):
                 joined, starts = np.concatenate(sets), (np.cumsum(sizes) - sizes)[full]
                 for k, (salt, factor) in enumerate(zip(salts, factors)):
                     least = np.minimum.reduceat((joined ^ salt) * factor, starts)
                     parts[full, k // PART_HASHES] = (parts[full, k // PART_HASHES] + least) * _FACTOR
+                    signatures[full, k] = (least >> np.uint64(16)).astype(np.uint8)
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"], pa.array(sizes), pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
-                list_array(list(parts.view(np.int64)), pa.int64())], ["doc_id", "n_shingles", "digest", "parts"])
+                list_array(list(parts.view(np.int64)), pa.int64()), pa.array([x.tobytes() for x in signatures], pa.binary())],
+                ["doc_id", "n_shingles", "digest", "parts", "signature"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketch, SKETCH)
 
@@ -155,16 +162,33 @@ def blocks_to_compare(rows: DataFrame) -> DataFrame:
     own = F.when(inside, F.pmod(number, "inner")).otherwise(F.col("inner") + F.pmod(number, "outer"))
     met = F.sequence(F.when(inside, F.col("inner")).otherwise(0), F.col("inner") + F.col("outer") - 1)
     return (rows.join(sizes, "a").withColumn("own", own).withColumn("other", F.explode(met))
-            .select("a", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "b", "component"))
+            .select("a", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), *[c for c in rows.columns if c != "a"]))
+
+
+def likely_copies(components: np.ndarray, signatures: np.ndarray) -> np.ndarray:
+    """Which documents have enough minhashes in common with one of another component (``signatures``: a column each)."""
+    groups = np.unique(components, return_inverse=True)[1]
+    found = np.zeros(len(groups), bool)
+    for k in np.flatnonzero(groups != np.bincount(groups).argmax()):
+        common = (signatures == signatures[:, k:k + 1]).view(np.uint8).sum(0, dtype=np.uint8)
+        near = (common >= COMMON_HASHES) & (groups != groups[k])
+        if near.any():
+            found |= near
+            found[k] = True
+    return found
 
 
 def links_within(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Links between different components among the ``members`` (``b``) of each head (``a``).
 
-    The members of a head are dealt to blocks of bounded size.  Two blocks that
-    meet in a task return only links that join components.
+    The members of a head are dealt to blocks of bounded size.  Where two blocks
+    meet, texts are only fetched for members whose minhashes suggest a link, and
+    only links that join components are returned.
     """
-    met = blocks_to_compare(members.join(texts.select(F.col("doc_id").alias("b"), "n_shingles"), "b"))
+    def suggest(group: pa.Table) -> pa.Table:
+        signatures = np.frombuffer(b"".join(group["signature"].to_pylist()), np.uint8).reshape(group.num_rows, -1)
+        found = likely_copies(group["component"].to_numpy(), np.ascontiguousarray(signatures.T))
+        return group.select(["a", "low", "high", "b", "component"]).filter(pa.array(found))
 
     def compare(group: pa.Table) -> pa.Table:
         hashes = WordHashes()
@@ -173,28 +197,33 @@ def links_within(members: DataFrame, texts: DataFrame) -> DataFrame:
 
     # few bytes can mean much counting, so the blocks keep all partitions
     partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (met.join(texts.select(F.col("doc_id").alias("b"), "text"), "b").repartition(partitions, "a", "low", "high")
-            .groupBy("a", "low", "high").applyInArrow(compare, "a long, b long"))
+    block = ["a", "low", "high"]
+    likely = saved(blocks_to_compare(members).repartition(partitions, *block).groupBy(*block)
+                   .applyInArrow(suggest, "a long, low long, high long, b long, component long"), "likely")
+    return (likely.join(texts.withColumnRenamed("doc_id", "b"), "b").repartition(partitions, *block)
+            .groupBy(*block).applyInArrow(compare, "a long, b long"))
 
 
 def near_copy_components(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """Components of the near copies among ``distinct``.
 
-    Within each table key, all documents are first compared with the one of
-    the smallest id, the key's head, which ties large groups together.  Two
-    documents that share a key also share its head, so what is left are pairs
-    of the same head in different components.
+    Two documents that share a table key also share its head, the document of
+    the smallest id there.  Each document is first compared with the few heads
+    that it shares most keys with, which ties large groups together.  What is
+    left are pairs of the same head in different components.
     """
     keys = saved(table_keys(distinct), "keys")
     heads = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    members = saved(keys.join(heads, "key").select("a", F.col("doc_id").alias("b")).distinct(), "members")
-    wanted = distinct.select("doc_id", "n_shingles").join(members.select(F.col("b").alias("doc_id")).distinct(), "doc_id")
-    texts = saved(docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")
-                  .groupBy("doc_id").agg(F.first("text").alias("text"), F.first("n_shingles").alias("n_shingles")), "texts")
-    links = saved(similarities(members.filter("a < b"), texts), "links")
+    shared = keys.join(heads, "key").groupBy(F.col("doc_id").alias("b"), "a").agg(F.count("*").alias("n"))
+    ranked = shared.groupBy("b").agg(F.sort_array(F.collect_list(F.struct("n", "a")), asc=False)["a"].alias("heads"))
+    members = saved(ranked.join(distinct.select(F.col("doc_id").alias("b"), "n_shingles", "signature"), "b"), "members")
+    texts = saved(docs.select(F.col("doc_id").cast("long"), "text").join(members.select(F.col("b").alias("doc_id")), "doc_id", "left_semi")
+                  .groupBy("doc_id").agg(F.first("text").alias("text")), "texts")
+    first = F.slice(F.filter("heads", lambda a: a < F.col("b")), 1, FIRST_HEADS)
+    links = saved(similarities(members.select(F.explode(first).alias("a"), "b"), texts), "links")
     groups = connected_components(links)
-    placed = members.join(groups.withColumnRenamed("node", "b"), "b", "left").select("a", "b", F.coalesce("component", "b").alias("component"))
-    more = saved(links_within(placed, texts), "links")
+    placed = saved(members.join(groups.withColumnRenamed("node", "b"), "b", "left").withColumn("component", F.coalesce("component", "b")), "placed")
+    more = saved(links_within(placed.select(F.explode("heads").alias("a"), "b", "component", "n_shingles", "signature"), texts), "links")
     return groups if more.isEmpty() else connected_components(links.union(more))
 
 
@@ -211,7 +240,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     all_ = saved(sketches(docs), "sketches")
     classes = saved(all_.filter("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("doc_id")), "classes")
     # one row per set of shingles, that of its smallest document
-    distinct = all_.join(classes, ["digest", "doc_id"]).select("doc_id", "n_shingles", "parts").dropDuplicates(["doc_id"])
+    distinct = all_.join(classes, ["digest", "doc_id"]).select("doc_id", "n_shingles", "parts", "signature").dropDuplicates(["doc_id"])
     groups = near_copy_components(docs, distinct)
     labels = saved(classes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                    .select("digest", F.coalesce("component", "doc_id").alias("component_id")), "labels")
