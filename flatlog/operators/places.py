@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 TYPE_NAMES = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null", int: "integer", float: "decimal"}
 #: Texts walked before their places are handed on.
 TEXTS_AT_ONCE = 1000
+#: Places counted in a task before their counts are handed on.
+PLACES_AT_ONCE = 100_000
 
 
 def _unique(pairs: list[tuple]) -> dict:
@@ -65,3 +67,48 @@ def value_places(rows: DataFrame, text: str) -> DataFrame:
 
     schema = T.StructType([rows.schema[c] for c in kept]).add("path", "string").add("value_type", "string")
     return rows.mapInArrow(walk, schema)
+
+
+def place_counts(rows: DataFrame, text: str, group: str, day: str, record: str) -> DataFrame:
+    """Per value of ``group``, path and type: rows that have such a value and a ``record``, and their first and last ``day``.
+
+    Counts are partial: one row for each task, or more where a task meets very many places.
+    """
+    kinds = T.StructType([rows.schema[group]]).add("path", "string").add("value_type", "string").add("n", "long").add("first", rows.schema[day].dataType).add(
+        "last", rows.schema[day].dataType)
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[tuple, list] = {}
+        types: list[pa.DataType] = []
+
+        def handed_on() -> pa.RecordBatch:
+            keys, values = zip(*counts.items())
+            own, path, kind = zip(*keys)
+            n, first, last = zip(*values)
+            counts.clear()
+            return pa.RecordBatch.from_arrays(
+                [pa.array([list(x) for x in own], types[0]), pa.array([p.encode(errors="replace") for p in path], pa.binary()).cast(pa.string()),
+                 pa.array(kind, pa.string()), pa.array(n, pa.int64()), pa.array(first, types[1]), pa.array(last, types[1])], kinds.names)
+
+        for batch in batches:
+            types = [batch.schema.field(group).type, batch.schema.field(day).type]
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                for value, own, at, known in zip(*[part[c].to_pylist() for c in (text, group, day)], part[record].is_valid().to_pylist()):
+                    own = tuple(own)
+                    for path, kind in places(value):
+                        entry = counts.get((own, path, kind))
+                        if entry is None:
+                            counts[own, path, kind] = [int(known), at, at]
+                            continue
+                        entry[0] += known
+                        if at < entry[1]:
+                            entry[1] = at
+                        elif at > entry[2]:
+                            entry[2] = at
+                    if len(counts) >= PLACES_AT_ONCE:
+                        yield handed_on()
+        if counts:
+            yield handed_on()
+
+    return rows.select(text, group, day, record).mapInArrow(walk, kinds)

@@ -17,7 +17,7 @@ from flatlog.functions.json import body_failure, finish, is_json_object, parse_j
 from flatlog.functions.scalars import unix_millis, utc_date
 from flatlog.operators.masking import field_action, load_rules
 from flatlog.operators.normalize import derive_table, needed_schema, parse_messages
-from flatlog.operators.places import value_places
+from flatlog.operators.places import place_counts, value_places
 from flatlog.plans import entities
 from flatlog.plans.services import harvest, services
 from flatlog.settings import fresh_dir
@@ -53,11 +53,22 @@ def daily_volume_by_endpoint(spark: SparkSession, root: str) -> DataFrame:
 
 
 def discover_body_schemas(spark: SparkSession, root: str) -> DataFrame:
-    """Every path and type found in the bodies of each configured endpoint, with the messages and days that have it."""
-    logs = read_logs(spark, root).select(_matching_routes(spark, root).alias("routes"), "record_id", "dt", "body")
-    found = value_places(logs.filter("size(routes) > 0 and body is not null"), "body")
-    return found.select(F.explode("routes").alias("route_id"), "path", "value_type", "record_id", "dt").groupBy("route_id", "path", "value_type").agg(
-        F.count_distinct("record_id").alias("messages"), F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"))
+    """Every path and type found in the bodies of each configured endpoint, with the messages and days that have it.
+
+    Tasks count the rows that have a place.  Only records with several rows are
+    kept apart by their id, to take off the rows that count a record again.
+    """
+    logs = (read_logs(spark, root).select(_matching_routes(spark, root).alias("routes"), "service", "record_id", "dt", "body")
+            .filter("size(routes) > 0 and body is not null"))
+    record = ["service", "record_id"]
+    repeated = logs.filter("record_id is not null").groupBy(*record).count().filter("count > 1").select(*record)
+    again = (value_places(logs.join(repeated, record, "left_semi").select("routes", "record_id", "body"), "body")
+             .select(F.explode("routes").alias("route_id"), "path", "value_type", "record_id")
+             .groupBy("route_id", "path", "value_type", "record_id").agg((1 - F.count("*")).alias("n"))
+             .groupBy("route_id", "path", "value_type").agg(F.sum("n").alias("n")))
+    found = place_counts(logs, "body", "routes", "dt", "record_id").withColumn("route_id", F.explode("routes")).drop("routes")
+    return found.unionByName(again, allowMissingColumns=True).groupBy("route_id", "path", "value_type").agg(
+        F.sum("n").alias("messages"), F.min("first").alias("first_dt"), F.max("last").alias("last_dt"))
 
 
 def masking_coverage(spark: SparkSession, root: str) -> DataFrame:

@@ -5,13 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import json
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 
-from flatlog.operators.places import places
+from flatlog.operators.places import place_counts, places
 from flatlog.plans import reports, trades
 from flatlog.plans.services import services
 from flatlog.sources.logs import SERVICE_LOGS, table_path
@@ -132,3 +132,16 @@ def test_places_of_odd_texts():
     assert places('{"n":' + "9" * 5000 + "}") == {("$", "object"), ("$.n", "integer")}
     for text in (None, "", "[1]", '{"a":1,"a":2}', '{"a":NaN}', '{"a":1} x', '{"a":' + "[" * 200_000):
         assert places(text) == set()
+
+
+def test_places_are_counted_before_they_leave_a_task(spark):
+    """Made-up bodies: the rows to be grouped grow with the places, not with the messages."""
+    rows = spark.range(3000, numPartitions=2).selectExpr("array(1L, id % 2) routes", "nullif(id, 5) id", "date_add(date '2022-01-01', cast(id % 7 as int)) dt",
+                                                         """concat('{"a":[', id, ',1.5]}') body""")
+    found = place_counts(rows, "body", "routes", "dt", "id").collect()
+    assert len(found) <= 2 * 2 * 4
+    total = Counter()
+    for r in found:
+        total[tuple(r.routes), r.path, r.value_type] += r.n
+    assert total == {((1, k), *place): 1500 - k for k in (0, 1) for place in places('{"a":[1,1.5]}')}
+    assert {r["first"] for r in found} == {dt.date(2022, 1, 1)} and {r["last"] for r in found} == {dt.date(2022, 1, 7)}
