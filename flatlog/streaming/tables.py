@@ -25,7 +25,7 @@ from flatlog.operators.routing import route_filter
 from flatlog.plans.services import Service, services
 from flatlog.settings import fresh_dir
 from flatlog.sources.logs import table_path
-from flatlog.sources.tables import has_data_files, is_file, path_exists, read_written
+from flatlog.sources.tables import has_data_files, is_file, path_exists, read_written, remove_own_dir
 
 #: Columns of a staged log, in stored order.
 LOG_SCHEMA = (
@@ -112,14 +112,12 @@ def base_batch_writer(service: Service, out: str):
 def tables_batch_writer(service: Service, out: str, tables: list[str] | None = None, parallel_writes: int = 8):
     """``foreachBatch`` function maintaining ``{consumer}_{table}`` below ``out``
     for the chosen tables (default: all) of ``service``.  Each batch parses
-    its bodies once per endpoint (kept for the batch only) and merges the
-    independent tables from a few driver threads at once."""
+    its bodies once per endpoint, into files that are kept for the batch only,
+    and merges the independent tables from a few driver threads at once.  A
+    table reads only its own fields there; a cache would hand it whole bodies."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        # A micro-batch is bounded by the trigger's file limit; keep it for the
-        # batch so the source is read once.
-        batch = batch.persist()
-        cached, merges = [batch], []
+        spark, merges, stores = batch.sparkSession, [], []
         try:
             touched = _touched(batch.filter(F.col("consumer").isNotNull() & F.col("dt").isNotNull()))
             if not touched:
@@ -130,9 +128,10 @@ def tables_batch_writer(service: Service, out: str, tables: list[str] | None = N
                     continue
                 schema = needed_schema(ep.schema, specs)
                 msgs = route_filter(batch, ep.route, dated=True).select(*ENVELOPE, "body")
-                parsed = parse_messages(msgs, schema).drop("body").persist()
-                cached.append(parsed)
-                parsed.count()  # fill the cache once, before concurrent readers start
+                parsed = parse_messages(msgs, schema).drop("body")
+                stores.append(fresh_dir(spark, f"{service.name}-batch"))
+                parsed.write.partitionBy("consumer").parquet(stores[-1])
+                parsed = read_written(spark, stores[-1], parsed.schema)
                 for spec in specs:
                     for consumer, days in touched.items():
                         rows = derive_table(parsed.filter(F.col("consumer") == consumer), schema, spec, distinct=False)
@@ -140,8 +139,8 @@ def tables_batch_writer(service: Service, out: str, tables: list[str] | None = N
             with ThreadPoolExecutor(max_workers=max(1, min(parallel_writes, len(merges)))) as pool:
                 list(pool.map(lambda m: merge_new_rows(*m), merges))
         finally:
-            for df in cached:
-                df.unpersist()
+            for path in stores:
+                remove_own_dir(spark, path)
 
     return per_batch
 

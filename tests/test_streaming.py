@@ -93,3 +93,11 @@ def test_batch_reads_only_hashes_of_stored_rows(spark, scratch, capsys):
     assert found.count() == 0
     found.explain("formatted")
     assert "ReadSchema: struct<row_hash:binary>" in capsys.readouterr().out
+
+
+def test_tables_of_a_batch_read_no_cached_bodies(spark, scratch, monkeypatch):
+    """A cached body would be read whole by the tasks of every table."""
+    svc, plans = services()["hold"], []
+    monkeypatch.setattr(streams, "merge_new_rows", lambda rows, path, days: plans.append(rows._jdf.queryExecution().toString()))
+    streams.tables_batch_writer(svc, scratch)(read_table(spark, data_dir("sf0.001"), svc.log), 0)
+    assert plans and not any("InMemoryRelation" in plan for plan in plans)
