@@ -190,3 +190,12 @@ def test_second_restart_repeats_no_finished_day(spark, sf001, scratch):
     again = {tuple(r) for r in backfill.restart_backfill(spark, sf001, *days, out_root=scratch).collect()}
     assert any(r[4] for r in first)
     assert again == {r for r in first if not r[4]}
+
+
+def test_values_are_finished_after_their_arrays_are_exploded(spark, scratch, monkeypatch):
+    """Inside arrays no code is compiled for it, which takes several times as long."""
+    stores, derive = [], jobs.derive_table
+    monkeypatch.setattr(jobs, "derive_table", lambda parsed, *more, **kinds: stores.append(parsed.schema["root"].dataType.simpleString()) or derive(parsed, *more, **kinds))
+    service = services()["hold"]
+    jobs.run_service_job(spark, service, read_table(spark, data_dir("sf0.001"), service.log), scratch, database=None)
+    assert stores and all("variant" in kind for kind in stores)
