@@ -34,6 +34,8 @@ COMMON_HASHES = 52
 FIRST_HEADS = 3
 #: Documents and shingles in one of the blocks that are compared with each other.
 BLOCK_ROWS, BLOCK_SHINGLES = 1_000, 1_000_000
+#: Marks that sort texts out before a shuffle; 64 make one row, and each task holds all rows (some 16 MB).
+MARKS = 1 << 24
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 SKETCH = "doc_id long, n_shingles long, digest binary, parts array<long>, signature binary"
@@ -94,6 +96,19 @@ def table_keys(distinct: DataFrame) -> DataFrame:
             .select(F.xxhash64("left", "right").alias("key"), "doc_id"))
 
 
+def likely_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``docs`` whose ``doc_id`` is among ``ids``, and few others, found without a shuffle of ``docs``.
+
+    An id sets one of a fixed number of marks, so what each task holds is
+    bounded; the more ids there are, the more others share a mark with one.
+    """
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
+    marks = (ids.select(mark.alias("mark")).groupBy(F.shiftright("mark", 6).alias("mark_row"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(mark % 64 as int)))").alias("marks")))
+    return (docs.withColumn("mark_row", F.shiftright(mark, 6)).join(F.broadcast(marks), "mark_row")
+            .filter(F.getbit("marks", (mark % 64).cast("int")) == 1).select(docs.columns))
+
+
 def similarities(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) that are near copies of each other."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,7 +232,9 @@ def near_copy_components(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     shared = keys.join(heads, "key").groupBy(F.col("doc_id").alias("b"), "a").agg(F.count("*").alias("n"))
     ranked = shared.groupBy("b").agg(F.sort_array(F.collect_list(F.struct("n", "a")), asc=False)["a"].alias("heads"))
     members = saved(ranked.join(distinct.select(F.col("doc_id").alias("b"), "n_shingles", "signature"), "b"), "members")
-    texts = saved(docs.select(F.col("doc_id").cast("long"), "text").join(members.select(F.col("b").alias("doc_id")), "doc_id", "left_semi")
+    wanted = members.select(F.col("b").alias("doc_id"))
+    # a semi join would be moved ahead of the marks, and shuffle every text
+    texts = saved(likely_among(docs.select(F.col("doc_id").cast("long"), "text"), wanted).join(wanted, "doc_id")
                   .groupBy("doc_id").agg(F.first("text").alias("text")), "texts")
     first = F.slice(F.filter("heads", lambda a: a < F.col("b")), 1, FIRST_HEADS)
     links = saved(similarities(members.select(F.explode(first).alias("a"), "b"), texts), "links")
